@@ -31,12 +31,13 @@ def _docs(spark: SparkSession, tables: str, col: str) -> DataFrame:
     return labelled_and_unlabelled(spark, tables, ["item_id", col])
 
 
-def word_vocabulary(spark: SparkSession, tables: str, field: str) -> tuple[DataFrame, DataFrame, int]:
+def word_vocabulary(spark: SparkSession, tables: str, field: str,
+                    max_terms: int = VOCAB_MAX_TERMS) -> tuple[DataFrame, DataFrame, int]:
     """Document-term counts, fitted vocabulary and document count of a text field of train and test ads."""
     docs = _docs(spark, tables, field)
     n_docs = docs.count()
     counts = cp.doc_term_counts(docs, "item_id", _terms(field))
-    vocab = cp.fit_vocabulary(counts, n_docs, VOCAB_MIN_DF, VOCAB_MAX_DF, VOCAB_MAX_TERMS)
+    vocab = cp.fit_vocabulary(counts, n_docs, VOCAB_MIN_DF, VOCAB_MAX_DF, max_terms)
     return counts, vocab, n_docs
 
 
@@ -76,9 +77,10 @@ SELECT dt.item_id, dt.term, CAST(dt.n AS INTEGER) AS n FROM dt JOIN vocab USING
 """
 
 
-def description_tfidf(spark: SparkSession, tables: str, field: str = "description") -> tuple[DataFrame, DataFrame]:
+def description_tfidf(spark: SparkSession, tables: str, field: str = "description",
+                      max_terms: int = VOCAB_MAX_TERMS) -> tuple[DataFrame, DataFrame]:
     """Sublinear, smoothed, L2-normalised TF-IDF of a text field: (weights, vocabulary with idf)."""
-    counts, vocab, n_docs = word_vocabulary(spark, tables, field)
+    counts, vocab, n_docs = word_vocabulary(spark, tables, field, max_terms)
     vocab_idf = cp.with_idf(vocab, n_docs, smooth=True)
     weights = cp.tfidf_weights(counts, vocab_idf, "item_id", sublinear=True)
     return weights, vocab_idf
