@@ -36,7 +36,8 @@ def sparse_vectors(entries: DataFrame, ids: DataFrame, id_col: str, index_col: s
     path = scratch_path(spark, name)
     full.select(F.col(id_col).cast("string").alias(id_col), vec.alias(out)).write.mode("overwrite").parquet(path)
     schema = T.StructType([T.StructField(id_col, T.StringType()), T.StructField(out, VectorUDT())])
-    return spark.read.schema(schema).parquet(path)
+    back = spark.read.schema(schema).parquet(path)
+    return back.withColumn(out, F.col(out).alias(out, metadata={"ml_attr": {"num_attrs": int(size)}}))
 
 
 def indexed_terms(weights: DataFrame, vocab: DataFrame, term: str = "term", prefix: str = "") -> tuple[DataFrame, list[str]]:

@@ -308,7 +308,7 @@ def variant_ensemble(spark: SparkSession, tables: str) -> DataFrame:
 
 
 STACK_FOLDS = 5
-STACK_TREES = {"maxIter": 80, "maxDepth": 5}
+STACK_TREES = {"maxIter": 40, "maxDepth": 3, "stepSize": 0.05}
 
 
 def ridge_oof_stack(spark: SparkSession, tables: str) -> DataFrame:

@@ -36,17 +36,15 @@ def tagged_listings(spark: SparkSession, tables: str) -> DataFrame:
 def ingest(spark: SparkSession, tables: str, listing_path: str, quarantine_path: str) -> DataFrame:
     """Validate and write the listing table and the quarantine; return the written listing table.
 
-    The validated rows are computed once: the tagged table is written with the
-    reason column, partitioned by whether the row passed, and both outputs are
-    read back from that single write.
+    The validated rows are computed once: the tagged table is written with its
+    reason column, and both outputs are filtered from that single write.
     """
     checked = tagged_listings(spark, tables).withColumn("reason", rejection_reason())
     staged = quarantine_path.rstrip("/") + "_staged"
-    checked.withColumn("rejected", F.col("reason").isNotNull()) \
-        .write.mode("overwrite").partitionBy("rejected").parquet(staged)
+    checked.write.mode("overwrite").parquet(staged)
     staged_df = spark.read.parquet(staged)
-    staged_df.where(~F.col("rejected")).select(*LISTING_SCHEMA.fieldNames()) \
+    staged_df.where(F.col("reason").isNull()).select(*LISTING_SCHEMA.fieldNames()) \
         .write.mode("overwrite").parquet(listing_path)
-    staged_df.where(F.col("rejected")).select(*LISTING_SCHEMA.fieldNames(), "reason") \
+    staged_df.where(F.col("reason").isNotNull()).select(*LISTING_SCHEMA.fieldNames(), "reason") \
         .write.mode("overwrite").parquet(quarantine_path)
     return spark.read.schema(LISTING_SCHEMA).parquet(listing_path)
