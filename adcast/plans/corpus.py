@@ -23,8 +23,12 @@ TOP_NGRAMS = 100
 
 
 def _terms(col: str):
-    """Unigrams and bigrams of lower-cased word tokens of 2+ characters, stop words removed."""
-    return cp.ngram_terms(word_tokens(F.col(col), min_len=2, stop_words=STOP_WORDS), [1, 2])
+    """Unigrams and bigrams of lower-cased word tokens of 2+ characters, stop words removed.
+
+    Tokens are projected to a column first: a higher-order function that
+    referenced the tokenising expression itself would re-run it per n-gram.
+    """
+    return word_tokens(F.col(col), min_len=2, stop_words=STOP_WORDS), lambda tk: cp.ngram_terms(tk, [1, 2])
 
 
 def _docs(spark: SparkSession, tables: str, col: str) -> DataFrame:
@@ -36,7 +40,9 @@ def word_vocabulary(spark: SparkSession, tables: str, field: str,
     """Document-term counts, fitted vocabulary and document count of a text field of train and test ads."""
     docs = _docs(spark, tables, field)
     n_docs = docs.count()
-    counts = cp.doc_term_counts(docs, "item_id", _terms(field))
+    tokens, grams = _terms(field)
+    docs = docs.select("item_id", tokens.alias("__tk"))
+    counts = cp.doc_term_counts(docs, "item_id", grams(F.col("__tk")))
     vocab = cp.fit_vocabulary(counts, n_docs, VOCAB_MIN_DF, VOCAB_MAX_DF, max_terms)
     return counts, vocab, n_docs
 
@@ -106,8 +112,8 @@ TFIDF_VECTORS_SQL = _tfidf_sql("description")
 def char_ngram_counts(spark: SparkSession, tables: str) -> DataFrame:
     """Counts of 3-, 4- and 5-character grams of each title with all whitespace removed."""
     docs = _docs(spark, tables, "title")
-    text = F.regexp_replace(F.col("title"), r"(?U)\s", "")
-    return cp.doc_term_counts(docs, "item_id", cp.char_gram_terms(text, [3, 4, 5]), "gram")
+    docs = docs.select("item_id", F.regexp_replace(F.col("title"), r"(?U)\s", "").alias("__t"))
+    return cp.doc_term_counts(docs, "item_id", cp.char_gram_terms(F.col("__t"), [3, 4, 5]), "gram")
 
 
 CHAR_NGRAM_COUNTS_SQL = r"""
@@ -123,7 +129,8 @@ def char_tfidf(spark: SparkSession, tables: str) -> DataFrame:
     """TF-IDF of lower-cased character 2- and 3-grams of titles (spaces kept) over the 10,000 commonest grams."""
     docs = _docs(spark, tables, "title")
     n_docs = docs.count()
-    counts = cp.doc_term_counts(docs, "item_id", cp.char_gram_terms(F.lower(F.col("title")), [2, 3]), "gram")
+    docs = docs.select("item_id", F.lower(F.col("title")).alias("__t"))
+    counts = cp.doc_term_counts(docs, "item_id", cp.char_gram_terms(F.col("__t"), [2, 3]), "gram")
     vocab = cp.fit_vocabulary(counts, n_docs, max_terms=CHAR_VOCAB_TERMS, term="gram")
     vocab_idf = cp.with_idf(vocab, n_docs, smooth=True)
     return cp.tfidf_weights(counts, vocab_idf, "item_id", sublinear=False, term="gram").select("item_id", "gram", "weight")

@@ -204,7 +204,7 @@ def logistic_link_model(spark: SparkSession, tables: str) -> DataFrame:
 
 
 CV_FOLDS = 5
-CV_MAX_ROUNDS = 150
+CV_MAX_ROUNDS = 100
 CV_PATIENCE = 50
 
 
