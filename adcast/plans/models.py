@@ -263,7 +263,11 @@ def _labelled(spark: SparkSession, tables: str, vectors: DataFrame) -> tuple[Dat
 
 
 def ridge_text_model(spark: SparkSession, tables: str) -> DataFrame:
-    """Ridge (penalty 30, free intercept) on description TF-IDF; raw test predictions; model saved."""
+    """Ridge (penalty 30, free intercept) on description TF-IDF; raw test predictions; model saved.
+
+    The model is fitted once, on the 90% of train ads outside the hold-out, so
+    the same model gives the hold-out report and the test scores.
+    """
     vecs, _ = _text_vectors(spark, tables, {"description": 5000}, [], "ridge-text")
     train, test = _labelled(spark, tables, vecs)
     fit_rows = train.where(~F.col("is_valid"))
@@ -272,9 +276,8 @@ def ridge_text_model(spark: SparkSession, tables: str) -> DataFrame:
     _report(spark, "ridge_text_model", tables, {
         "holdout_rmse": ml.rmse(model.transform(valid), TARGET),
         "constant_rmse": ml.constant_rmse(fit_rows, valid, TARGET)})
-    final = ml.fit_ridge(train, TARGET, RIDGE_ALPHA, features="text")
-    final.write().overwrite().save(model_dir(spark, "ridge_text_model", tables) + "/model")
-    return final.transform(test).select("item_id", F.col("prediction").alias(TARGET))
+    model.write().overwrite().save(model_dir(spark, "ridge_text_model", tables) + "/model")
+    return model.transform(test).select("item_id", F.col("prediction").alias(TARGET))
 
 
 def variant_ensemble(spark: SparkSession, tables: str) -> DataFrame:
