@@ -202,6 +202,30 @@ SELECT CAST(row_number() OVER (ORDER BY n DESC, region NULLS LAST, city NULLS LA
 FROM c ORDER BY n DESC, region NULLS LAST, city NULLS LAST LIMIT 10
 """
 
+
+def place_map(spark: SparkSession, tables: str) -> DataFrame:
+    """Per (region, city) of the train ads: ad count and mean deal probability with the place's
+    coordinates from the coordinate table (null when the place has none), the table behind a map.
+
+    Coordinate rows that repeat a place are copies, so they are de-duplicated
+    first; the place table is broadcast only after a size check.
+    """
+    train = read_table(spark, tables, "train_ads")
+    agg = train.groupBy("region", "city").agg(F.count(F.lit(1)).alias("n"), F.avg(TARGET).alias("mean_deal"))
+    points = read_table(spark, tables, "city_points").groupBy("region", "city").agg(
+        F.first("lat", ignorenulls=True).alias("lat"), F.first("lon", ignorenulls=True).alias("lon"))
+    return agg.join(broadcast_if_small(points, DICTIONARY_MAX_ROWS), ["region", "city"], "left").select(
+        "region", "city", "n", "mean_deal", "lat", "lon")
+
+
+PLACE_MAP_SQL = """
+WITH p AS (SELECT region, city, first(lat) FILTER (WHERE lat IS NOT NULL) AS lat,
+                  first(lon) FILTER (WHERE lon IS NOT NULL) AS lon FROM city_points GROUP BY region, city),
+g AS (SELECT region, city, count(*) AS n, avg(deal_probability) AS mean_deal FROM train_ads GROUP BY region, city)
+SELECT g.region, g.city, g.n, g.mean_deal, p.lat, p.lon
+FROM g LEFT JOIN p ON g.region = p.region AND g.city = p.city
+"""
+
 COHORT_COLUMNS = ["region", "city", "parent_category_name", "category_name", "param_1", "user_type",
                   "image_top_1", "activation_date"]
 
