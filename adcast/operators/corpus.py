@@ -37,18 +37,18 @@ def doc_term_counts(docs: DataFrame, id_col: str, terms: Column, term_name: str
 
 
 def fit_vocabulary(counts: DataFrame, n_docs: int, min_df: int = 1, max_df: float = 1.0,
-                   max_terms: int | None = None, term: str = "term") -> DataFrame:
+                   max_terms: int = 100_000, term: str = "term") -> DataFrame:
     """(term, df, total, rank): terms with min_df <= df <= max_df * N, the ``max_terms`` most frequent.
 
     Ties on total count are broken by the term; the top-k runs per partition
     and merges (``orderBy(...).limit(k)``), never sorting the whole term table
-    in one task.
+    in one task. The cap is required: it bounds every later broadcast of the
+    vocabulary.
     """
     stats = counts.groupBy(term).agg(F.count(F.lit(1)).alias("df"), F.sum("n").cast("bigint").alias("total"))
     kept = stats.where((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df * n_docs)))
     order = [F.col("total").desc(), F.col(term).asc()]
-    if max_terms is not None:
-        kept = kept.orderBy(*order).limit(max_terms)
+    kept = kept.orderBy(*order).limit(int(max_terms))
     return kept.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 

@@ -28,16 +28,29 @@ def regression_metrics(pairs: DataFrame, by: str, y: str = "y", p: str = "p", de
         F.avg(huber(e, delta)).alias("huber"))
 
 
-def roc_auc(pairs: DataFrame, by: str, label: str = "label", score: str = "p") -> DataFrame:
+def roc_auc(pairs: DataFrame, by: str, label: str = "label", score: str = "p", buckets: int = 64) -> DataFrame:
     """Per group: positives, negatives and the tie-aware AUC (rank-sum form).
 
-    Rows are first reduced to counts per distinct score, so the ordered window
-    per group runs over distinct scores, not rows. AUC = P(pos > neg) + P(tie) / 2.
+    AUC = P(pos > neg) + P(tie) / 2 needs, for every distinct score, the number
+    of negatives with a lower score: a prefix sum over the group's sorted
+    scores. Rows are reduced to counts per distinct score, and the prefix sum is
+    split in two levels so no group's scores sit in one task: scores are cut
+    into ``buckets`` ranges by approximate quantiles, bucket totals are summed
+    in order (a window over at most ``buckets`` rows per group), and exact ranks
+    are taken inside each (group, bucket). The result is exact whatever the cuts.
     """
     per_score = pairs.groupBy(by, score).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
-    w = Window.partitionBy(by).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    with_below = per_score.withColumn("neg_below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = per_score.groupBy(by).agg(F.percentile_approx(score, probs, 10_000).alias("__cuts"))
+    bucketed = per_score.join(cuts, by).withColumn(
+        "__b", F.size(F.filter("__cuts", lambda c: c < F.col(score)))).drop("__cuts")
+    totals = bucketed.groupBy(by, "__b").agg(F.sum("neg").alias("__bneg"))
+    wb = Window.partitionBy(by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("__off", F.coalesce(F.sum("__bneg").over(wb), F.lit(0))).drop("__bneg")
+    w = Window.partitionBy(by, "__b").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    with_below = (bucketed.join(offsets, [by, "__b"])
+                  .withColumn("neg_below", F.col("__off") + F.coalesce(F.sum("neg").over(w), F.lit(0))))
     agg = with_below.groupBy(by).agg(
         F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
         F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("__wins"))
