@@ -16,6 +16,32 @@ TABLE_DIR_CONF = "adcast.table.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+RECOMMENDED_CONF = {
+    # Re-plan joins and partition counts from measured shuffle sizes.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Split skewed partitions of a join side (a seller holding a large share of the ads).
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    # Broadcast a join side only when its measured size is below this bound.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def configure(builder: SparkSession.Builder, shuffle_partitions: int | None = None) -> SparkSession.Builder:
+    """Apply the settings the jobs are designed for to a session builder.
+
+    ``shuffle_partitions`` should make a shuffle partition a few hundred MB at
+    the target data size (adaptive execution coalesces smaller ones).
+    """
+    for k, v in RECOMMENDED_CONF.items():
+        builder = builder.config(k, v)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    return builder
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session."""
     path = spark.conf.get(CHECKPOINT_CONF, None)
