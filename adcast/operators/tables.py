@@ -81,6 +81,36 @@ def tail_split(df: DataFrame, order: str, n: int) -> Column:
     return F.when(F.col(order) >= F.lit(boundary), F.lit("valid")).otherwise(F.lit("train"))
 
 
+def sort_rows(df: DataFrame, keys: Sequence[str], ascending: bool = True) -> DataFrame:
+    """Sort by one or more keys with missing values last."""
+    order = [F.col(k).asc_nulls_last() if ascending else F.col(k).desc_nulls_last() for k in keys]
+    return df.orderBy(*order)
+
+
+def merge_profiles(a: DataFrame, b: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Full outer join of two per-key feature tables; a key missing on one side gets nulls there."""
+    return a.join(b, key if isinstance(key, str) else list(key), "full")
+
+
+def bind_columns(frames: Sequence[DataFrame], id_col: str) -> DataFrame:
+    """Put one-row-per-id feature blocks side by side by joining on the id (never by position)."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.join(f, id_col, "left")
+    return out
+
+
+def lag_columns(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str], prefix: str = "prev_") -> DataFrame:
+    """Previous row's values within each key in the given order (null for a key's first row).
+
+    The window holds one key's rows; use it for keys whose groups are bounded
+    (an ad's display periods), not for keys that can hold a large share of rows.
+    """
+    from pyspark.sql import Window
+    w = Window.partitionBy(key).orderBy(*order)
+    return df.withColumns({f"{prefix}{c}": F.lag(c).over(w) for c in cols})
+
+
 def lookup_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A small inline dictionary as a DataFrame."""
     return spark.createDataFrame(list(rows), schema)

@@ -56,6 +56,34 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, columns: list[str] | None = None) -> DataFrame:
+    """Header CSV with a fixed schema; quoted text may span lines. Optional column subset.
+
+    Multi-line CSV cannot be split inside a file, so convert it to Parquet once
+    (``read_csv(...).write.parquet``) before repeated jobs.
+    """
+    df = (spark.read.schema(schema).option("header", True).option("multiLine", True)
+          .option("escape", '"').option("encoding", "UTF-8").option("dateFormat", "yyyy-MM-dd").csv(path))
+    return df.select(*columns) if columns else df
+
+
+def read_image_files(spark: SparkSession, path: str) -> DataFrame:
+    """A folder of photo files as an image table (image id, height, width, n_channels, data).
+
+    Spark's image source decodes each file to raw BGR bytes row by row; a
+    missing or corrupt file keeps its row with null sizes (``dropInvalid`` off).
+    The image id is the file name without its extension.
+    """
+    raw = spark.read.format("image").option("dropInvalid", False).load(path)
+    name = F.regexp_extract(F.col("image.origin"), r"([^/]+?)(\.[^./]*)?$", 1)
+    valid = F.col("image.nChannels") > 0
+    return raw.select(name.alias("image"),
+                      F.when(valid, F.col("image.height")).alias("height"),
+                      F.when(valid, F.col("image.width")).alias("width"),
+                      F.when(valid, F.col("image.nChannels")).alias("n_channels"),
+                      F.col("image.data").alias("data"))
+
+
 def union_tagged(parts: dict[str, DataFrame], source_col: str = "source") -> DataFrame:
     """Union tables by column name, tagging each row with its source.
 
