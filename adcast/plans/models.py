@@ -14,9 +14,8 @@ import statistics
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorSlicer
+from pyspark.ml.feature import Binarizer, VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.feature import Binarizer
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from adcast.operators.encoding import apply_label_codes, fit_label_codes
 from adcast.operators.splits import assign_folds, random_split
 from adcast.operators.vectors import indexed_terms, sparse_vectors
 from adcast.plans.corpus import description_tfidf
-from adcast.session import materialize, save_table, table_path
+from adcast.session import materialize, table_path
 from adcast.sources.tables import labelled_and_unlabelled
 from adcast.sources.writers import write_submission
 
@@ -402,8 +401,3 @@ def text_tree_deal_model(spark: SparkSession, tables: str) -> DataFrame:
 def model_report(spark: SparkSession, name: str, tables: str) -> DataFrame:
     """The metrics a model job wrote for a tables folder."""
     return spark.read.parquet(model_dir(spark, name, tables) + "/report")
-
-
-__all__ = ["boosted_deal_model", "score_saved_model", "feature_importance", "select_and_refit",
-           "logistic_link_model", "boosted_cv_rounds", "ridge_text_model", "variant_ensemble",
-           "ridge_oof_stack", "text_tree_deal_model", "model_report"]
