@@ -183,18 +183,22 @@ def unstandardize(z: Column, mean: float, sd: float) -> Column:
     return z * F.lit(sd) + F.lit(mean)
 
 
-def _uniform(id_col: Column, salt: str, seed: int, k: int) -> Column:
-    """A uniform (0, 1) number from a hash of id, salt, seed and draw index."""
-    h = F.xxhash64(id_col, F.lit(salt), F.lit(seed), F.lit(k))
+def _uniform(id_col: Column, salt: str | Column, seed: int, k: int) -> Column:
+    """A uniform (0, 1) number from a hash of id, salt, seed and draw index.
+
+    The salt may be a string or a string column; equal values hash alike.
+    """
+    salt_col = salt if isinstance(salt, Column) else F.lit(salt)
+    h = F.xxhash64(id_col, salt_col, F.lit(seed), F.lit(k))
     return (F.pmod(h, F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52)
 
 
-def standard_normal(id_col: Column, salt: str, seed: int) -> Column:
+def standard_normal(id_col: Column, salt: str | Column, seed: int) -> Column:
     """N(0, 1) by Box-Muller over hashes: the same for a row whatever the partitioning."""
     u1, u2 = _uniform(id_col, salt, seed, 1), _uniform(id_col, salt, seed, 2)
     return F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * math.pi * u2)
 
 
-def add_noise(c: Column, level: float, id_col: Column, salt: str, seed: int = 0) -> Column:
+def add_noise(c: Column, level: float, id_col: Column, salt: str | Column, seed: int = 0) -> Column:
     """x * (1 + level * N(0, 1)) with reproducible per-row noise."""
     return c * (1.0 + level * standard_normal(id_col, salt, seed))

@@ -46,6 +46,53 @@ def join_back(df: DataFrame, agg: DataFrame, keys: Sequence[str], null_keys_grou
     return out.drop(*[f"__k{i}" for i in range(len(keys))])
 
 
+def _key_array(keys: Sequence[str]) -> Column:
+    """The key values of one key set as an array of strings; null if any key is null."""
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return F.when(present, F.array(*[F.col(k).cast("string") for k in keys]))
+
+
+def key_set_stats(df: DataFrame, key_sets: Mapping[str, Sequence[str]], aggs: Sequence[Column],
+                  carry: Sequence[str], max_broadcast_rows: int = 200_000) -> DataFrame:
+    """Aggregates of every key set in one pass, one output row per (input row, key set).
+
+    ``groupingSets`` expands each row once per key set ahead of the partial
+    aggregate, so the table is scanned and shuffled once whatever the number
+    of key sets; ``grouping_id`` tells the sets apart. The per-group table has
+    one row per distinct key, not per input row, and is joined back once on
+    (key set, key values) after each row is exploded into one row per key
+    set. It is broadcast only after a row-count check. Rows with a null key
+    in a set find no group there, so their aggregate columns are null.
+
+    Returns the ``carry`` columns, ``key_set`` and the aggregate columns.
+    """
+    key_sets = {name: list(keys) for name, keys in key_sets.items()}
+    cols = list(dict.fromkeys(k for keys in key_sets.values() for k in keys))
+    if len({tuple(sorted(keys)) for keys in key_sets.values()}) != len(key_sets):
+        raise ValueError("key sets must differ")
+
+    def gid(keys: Sequence[str]) -> int:
+        return sum(1 << (len(cols) - 1 - i) for i, c in enumerate(cols) if c not in keys)
+
+    grouped = df.groupingSets([[F.col(k) for k in keys] for keys in key_sets.values()], *cols) \
+        .agg(*aggs, F.grouping_id().alias("__gid"))
+    agg_names = [c for c in grouped.columns if c not in cols and c != "__gid"]
+    name_expr = key_expr = None
+    for name, keys in key_sets.items():
+        hit = F.col("__gid") == gid(keys)
+        name_expr = F.when(hit, F.lit(name)) if name_expr is None else name_expr.when(hit, F.lit(name))
+        key_expr = F.when(hit, _key_array(keys)) if key_expr is None else key_expr.when(hit, _key_array(keys))
+    table = grouped.select(name_expr.alias("key_set"), key_expr.alias("__key"),
+                           *[F.col(f"`{c}`") for c in agg_names]).where(F.col("__key").isNotNull())
+    rows = df.select(*carry, F.explode(F.array(*[
+        F.struct(F.lit(name).alias("key_set"), _key_array(keys).alias("__key"))
+        for name, keys in key_sets.items()])).alias("__s")).select(*carry, "__s.key_set", "__s.__key")
+    joined = rows.join(broadcast_if_small(table, max_broadcast_rows), ["key_set", "__key"], "left")
+    return joined.select(*carry, "key_set", *[F.col(f"`{c}`") for c in agg_names])
+
+
 def group_counts(df: DataFrame, key_sets: Mapping[str, Sequence[str]],
                  null_keys_group: bool = True) -> DataFrame:
     """Add one column per key set holding the size of the row's group (frequency encoding)."""
