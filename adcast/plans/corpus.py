@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from adcast.functions.text import STOP_WORDS, WORD_TOKEN, word_tokens
 from adcast.operators import corpus as cp
 from adcast.operators.profile import top_values_per_group
-from adcast.session import save_table
+from adcast.session import materialize, save_table
 from adcast.sources.tables import labelled_and_unlabelled, read_table
 
 VOCAB_MIN_DF = 3
@@ -37,12 +37,17 @@ def _docs(spark: SparkSession, tables: str, col: str) -> DataFrame:
 
 def word_vocabulary(spark: SparkSession, tables: str, field: str,
                     max_terms: int = VOCAB_MAX_TERMS) -> tuple[DataFrame, DataFrame, int]:
-    """Document-term counts, fitted vocabulary and document count of a text field of train and test ads."""
+    """Document-term counts, fitted vocabulary and document count of a text field of train and test ads.
+
+    The counts are written once to the shared scratch folder: both the
+    vocabulary fit and every later use read them back instead of running the
+    tokenising regex over all texts again.
+    """
     docs = _docs(spark, tables, field)
     n_docs = docs.count()
     tokens, grams = _terms(field)
     docs = docs.select("item_id", tokens.alias("__tk"))
-    counts = cp.doc_term_counts(docs, "item_id", grams(F.col("__tk")))
+    counts = materialize(cp.doc_term_counts(docs, "item_id", grams(F.col("__tk"))), spark, f"{field}-term-counts")
     vocab = cp.fit_vocabulary(counts, n_docs, VOCAB_MIN_DF, VOCAB_MAX_DF, max_terms)
     return counts, vocab, n_docs
 
