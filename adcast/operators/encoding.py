@@ -44,9 +44,15 @@ def fit_target_encoding(train: DataFrame, keys: Sequence[str], target: str, stat
     """
     if prior is None:
         prior = scalar(train, F.avg(target))
-    grouped = (train.where(F.col(target).isNotNull())
-               .groupBy(*keys)
-               .agg(F.count(target).alias("n"), named_stat(stat, F.col(target)).alias("__stat")))
+    labelled = train.where(F.col(target).isNotNull())
+    if stat == "median":
+        # Exact median from (keys, value, count) rows: a group's buffer holds its distinct values only.
+        grouped = (labelled.groupBy(*keys, target).agg(F.count(F.lit(1)).alias("__w"))
+                   .groupBy(*keys).agg(F.sum("__w").alias("n"),
+                                       F.percentile(F.col(target), 0.5, F.col("__w")).alias("__stat")))
+    else:
+        grouped = labelled.groupBy(*keys).agg(F.count(target).alias("n"),
+                                              named_stat(stat, F.col(target)).alias("__stat"))
     p = F.lit(prior).cast("double")
     table = grouped.select(*keys, "n", shrink(F.col("__stat"), F.col("n"), p, min_samples_leaf, smoothing).alias("value"))
     return table, prior

@@ -43,3 +43,13 @@ def test_key_set_stats_matches_group_by(spark):
                 continue
             members = [r for r in rows if all(dict(zip(["a", "b"], r[:2]))[k] == mine[k] for k in keys)]
             assert got[(i, name)] == (sum(r[2] for r in members), len(members))
+
+
+def test_median_target_encoding_is_exact(spark):
+    from adcast.operators.encoding import fit_target_encoding
+    rows = [("a", 0.0), ("a", 0.0), ("a", 1.0), ("a", 0.5), ("b", 0.2), ("b", 0.2), ("b", None), (None, 0.4)]
+    df = spark.createDataFrame(rows, "k string, y double")
+    table, prior = fit_target_encoding(df, ["k"], "y", "median", min_samples_leaf=0, smoothing=1e-9)
+    got = {r.k: (r.n, r.value) for r in table.collect()}
+    assert got == {"a": (4, 0.25), "b": (2, 0.2), None: (1, 0.4)}
+    assert abs(prior - 2.3 / 7) < 1e-12
