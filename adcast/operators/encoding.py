@@ -189,22 +189,28 @@ def unstandardize(z: Column, mean: float, sd: float) -> Column:
     return z * F.lit(sd) + F.lit(mean)
 
 
-def _uniform(id_col: Column, salt: str | Column, seed: int, k: int) -> Column:
-    """A uniform (0, 1) number from a hash of id, salt, seed and draw index.
+Salt = str | Column | Sequence[str | Column]
 
-    The salt may be a string or a string column; equal values hash alike.
-    """
-    salt_col = salt if isinstance(salt, Column) else F.lit(salt)
-    h = F.xxhash64(id_col, salt_col, F.lit(seed), F.lit(k))
-    return (F.pmod(h, F.lit(1 << 52)).cast("double") + 0.5) / float(1 << 52)
+
+def _salt_columns(salt: Salt) -> list[Column]:
+    parts = [salt] if isinstance(salt, (str, Column)) else list(salt)
+    return [p if isinstance(p, Column) else F.lit(p) for p in parts]
 
 
-def standard_normal(id_col: Column, salt: str | Column, seed: int) -> Column:
-    """N(0, 1) by Box-Muller over hashes: the same for a row whatever the partitioning."""
-    u1, u2 = _uniform(id_col, salt, seed, 1), _uniform(id_col, salt, seed, 2)
+def standard_normal(id_col: Column, salt: Salt, seed: int) -> Column:
+    """N(0, 1) by Box-Muller over one hash: the same for a row whatever the partitioning.
+
+    The salt is a string, a string column, or a list of them hashed as separate
+    inputs. The two 32-bit halves of one 64-bit hash of (id, salt..., seed)
+    give the two uniform draws.
+    """
+    h = F.xxhash64(id_col, *_salt_columns(salt), F.lit(seed))
+    scale = float(1 << 32)
+    u1 = (F.shiftrightunsigned(h, 32).cast("double") + 0.5) / scale
+    u2 = (F.pmod(h, F.lit(1 << 32)).cast("double") + 0.5) / scale
     return F.sqrt(-2.0 * F.log(u1)) * F.cos(2.0 * math.pi * u2)
 
 
-def add_noise(c: Column, level: float, id_col: Column, salt: str | Column, seed: int = 0) -> Column:
+def add_noise(c: Column, level: float, id_col: Column, salt: Salt, seed: int = 0) -> Column:
     """x * (1 + level * N(0, 1)) with reproducible per-row noise."""
     return c * (1.0 + level * standard_normal(id_col, salt, seed))

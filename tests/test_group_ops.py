@@ -53,3 +53,15 @@ def test_median_target_encoding_is_exact(spark):
     got = {r.k: (r.n, r.value) for r in table.collect()}
     assert got == {"a": (4, 0.25), "b": (2, 0.2), None: (1, 0.4)}
     assert abs(prior - 2.3 / 7) < 1e-12
+
+
+def test_hashed_normal_noise_is_standard_and_salted(spark):
+    from adcast.operators.encoding import standard_normal
+    df = spark.range(50_000).select(F.col("id").cast("string").alias("id"), F.lit("region").alias("ks"))
+    z = df.select(standard_normal(F.col("id"), [F.col("ks"), "price", "mean"], 0).alias("a"),
+                  standard_normal(F.col("id"), [F.col("ks"), "price", "sd"], 0).alias("b"),
+                  standard_normal(F.col("id"), [F.col("ks"), "price", "mean"], 0).alias("a2"))
+    r = z.agg(F.avg("a"), F.stddev("a"), F.corr("a", "b"), F.max(F.abs(F.col("a") - F.col("a2"))),
+              F.avg((F.abs("a") < 1.96).cast("double"))).first()
+    assert abs(r[0]) < 0.02 and abs(r[1] - 1) < 0.02 and abs(r[2]) < 0.02 and r[3] == 0.0
+    assert abs(r[4] - 0.95) < 0.005
