@@ -43,8 +43,12 @@ def configure(builder: SparkSession.Builder, shuffle_partitions: int | None = No
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session."""
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    """The shared checkpoint folder named by the session.
+
+    ``spark.checkpoint.dir`` is read first; a folder given to
+    ``SparkContext.setCheckpointDir`` is used when that setting is absent.
+    """
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
