@@ -46,8 +46,16 @@ def join_back(df: DataFrame, agg: DataFrame, keys: Sequence[str], null_keys_grou
     return out.drop(*[f"__k{i}" for i in range(len(keys))])
 
 
-def _key_array(keys: Sequence[str]) -> Column:
-    """The key values of one key set as an array of strings; null if any key is null."""
+def _key_array(keys: Sequence[str], null_keys_group: bool = False) -> Column:
+    """The key values of one key set as an array of strings.
+
+    Without ``null_keys_group`` the array is null when any key is null, so such
+    rows match no group. With it, each key contributes a null flag and its
+    value, so a null key matches the null group and never a real value.
+    """
+    if null_keys_group:
+        return F.array(*[e for k in keys for e in (F.col(k).isNull().cast("string"),
+                                                   F.coalesce(F.col(k).cast("string"), F.lit("")))])
     present = F.lit(True)
     for k in keys:
         present = present & F.col(k).isNotNull()
@@ -55,7 +63,8 @@ def _key_array(keys: Sequence[str]) -> Column:
 
 
 def key_set_stats(df: DataFrame, key_sets: Mapping[str, Sequence[str]], aggs: Sequence[Column],
-                  carry: Sequence[str], max_broadcast_rows: int = 200_000) -> DataFrame:
+                  carry: Sequence[str], null_keys_group: bool = False,
+                  max_broadcast_rows: int = 200_000) -> DataFrame:
     """Aggregates of every key set in one pass, one output row per (input row, key set).
 
     ``groupingSets`` expands each row once per key set ahead of the partial
@@ -63,8 +72,10 @@ def key_set_stats(df: DataFrame, key_sets: Mapping[str, Sequence[str]], aggs: Se
     of key sets; ``grouping_id`` tells the sets apart. The per-group table has
     one row per distinct key, not per input row, and is joined back once on
     (key set, key values) after each row is exploded into one row per key
-    set. It is broadcast only after a row-count check. Rows with a null key
-    in a set find no group there, so their aggregate columns are null.
+    set. It is broadcast only after a row-count check; otherwise the join
+    shuffles and adaptive execution splits a hot key's partition. Rows with a
+    null key in a set find no group there (their aggregate columns are null)
+    unless ``null_keys_group``, where nulls form a group of their own.
 
     Returns the ``carry`` columns, ``key_set`` and the aggregate columns.
     """
@@ -83,11 +94,12 @@ def key_set_stats(df: DataFrame, key_sets: Mapping[str, Sequence[str]], aggs: Se
     for name, keys in key_sets.items():
         hit = F.col("__gid") == gid(keys)
         name_expr = F.when(hit, F.lit(name)) if name_expr is None else name_expr.when(hit, F.lit(name))
-        key_expr = F.when(hit, _key_array(keys)) if key_expr is None else key_expr.when(hit, _key_array(keys))
+        key = _key_array(keys, null_keys_group)
+        key_expr = F.when(hit, key) if key_expr is None else key_expr.when(hit, key)
     table = grouped.select(name_expr.alias("key_set"), key_expr.alias("__key"),
                            *[F.col(f"`{c}`") for c in agg_names]).where(F.col("__key").isNotNull())
     rows = df.select(*carry, F.explode(F.array(*[
-        F.struct(F.lit(name).alias("key_set"), _key_array(keys).alias("__key"))
+        F.struct(F.lit(name).alias("key_set"), _key_array(keys, null_keys_group).alias("__key"))
         for name, keys in key_sets.items()])).alias("__s")).select(*carry, "__s.key_set", "__s.__key")
     joined = rows.join(broadcast_if_small(table, max_broadcast_rows), ["key_set", "__key"], "left")
     return joined.select(*carry, "key_set", *[F.col(f"`{c}`") for c in agg_names])
@@ -113,23 +125,15 @@ def relative_to_group(df: DataFrame, id_col: str, value: str, key_sets: Mapping[
                       null_keys_group: bool = True) -> DataFrame:
     """Long table (id, key_set, mean, sd, log mean, value / mean) of ``value`` per key set.
 
-    One aggregate and one join per key set; the per-key-set results are stacked
-    with ``unionByName`` rather than widened, so the plan stays narrow.
+    All key sets come from one grouping-sets aggregate and one join back
+    (``key_set_stats``), stacked long rather than widened.
     """
-    parts = []
-    base = df.select(id_col, value, *{k for ks in key_sets.values() for k in ks})
-    for name, keys in key_sets.items():
-        agg = base.groupBy(*keys).agg(
-            F.avg(value).alias("mean_price"), F.stddev_samp(value).alias("sd_price"))
-        joined = join_back(base.select(id_col, value, *keys), agg, keys, null_keys_group)
-        parts.append(joined.select(
-            id_col, F.lit(name).alias("key_set"), "mean_price", "sd_price",
-            F.when(F.col("mean_price") > -1, F.log1p("mean_price")).alias("log_mean_price"),
-            F.try_divide(F.col(value), F.col("mean_price")).alias("price_ratio")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    per_set = key_set_stats(df, key_sets, [F.avg(value).alias("mean_price"), F.stddev_samp(value).alias("sd_price")],
+                            [id_col, value], null_keys_group)
+    return per_set.select(
+        id_col, "key_set", "mean_price", "sd_price",
+        F.when(F.col("mean_price") > -1, F.log1p("mean_price")).alias("log_mean_price"),
+        F.try_divide(F.col(value), F.col("mean_price")).alias("price_ratio"))
 
 
 def preference_shares(df: DataFrame, user: str, levels: Mapping[str, str]) -> DataFrame:
@@ -153,20 +157,18 @@ def distinct_with_null(c: str) -> Column:
 
 def monetary_levels(df: DataFrame, id_col: str, price: str, levels: Mapping[str, Sequence[str]],
                     sd_fill: float = 0.0) -> DataFrame:
-    """Long table (id, level, log mean, sd, log ratio) of price per grouping level."""
-    parts = []
-    for name, keys in levels.items():
-        agg = df.groupBy(*keys).agg(F.avg(price).alias("__mean"), F.stddev_samp(price).alias("__sd"))
-        joined = join_back(df.select(id_col, price, *keys), agg, keys)
-        parts.append(joined.select(
-            id_col, F.lit(name).alias("level"),
-            F.when(F.col("__mean") > -1, F.log1p("__mean")).alias("log_mean"),
-            F.coalesce(F.col("__sd"), F.lit(sd_fill)).alias("sd"),
-            log1p_ratio(F.col(price), F.col("__mean")).alias("log_ratio")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Long table (id, level, log mean, sd, log ratio) of price per grouping level.
+
+    One grouping-sets aggregate and one join back for all levels
+    (``key_set_stats``); null keys form their own group.
+    """
+    per_set = key_set_stats(df, levels, [F.avg(price).alias("__mean"), F.stddev_samp(price).alias("__sd")],
+                            [id_col, price], null_keys_group=True)
+    return per_set.select(
+        id_col, F.col("key_set").alias("level"),
+        F.when(F.col("__mean") > -1, F.log1p("__mean")).alias("log_mean"),
+        F.coalesce(F.col("__sd"), F.lit(sd_fill)).alias("sd"),
+        log1p_ratio(F.col(price), F.col("__mean")).alias("log_ratio"))
 
 
 def rank_buckets(agg: DataFrame, value: str, tiebreak: Sequence[str], n: int = 21) -> DataFrame:

@@ -65,3 +65,16 @@ def test_hashed_normal_noise_is_standard_and_salted(spark):
               F.avg((F.abs("a") < 1.96).cast("double"))).first()
     assert abs(r[0]) < 0.02 and abs(r[1] - 1) < 0.02 and abs(r[2]) < 0.02 and r[3] == 0.0
     assert abs(r[4] - 0.95) < 0.005
+
+
+def test_key_set_stats_null_keys_form_a_group(spark):
+    rows = [("x", None, 1.0), ("x", "", 2.0), (None, None, 4.0), (None, "", 8.0), ("x", None, 16.0)]
+    df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "id int, a string, b string, v double")
+    sets = {"a": ["a"], "b": ["b"], "a+b": ["a", "b"]}
+    got = key_set_stats(df, sets, [F.sum("v").alias("s")], ["id"], null_keys_group=True).collect()
+    got = {(r.id, r.key_set): r.s for r in got}
+    for i, (a, b, _) in enumerate(rows):
+        mine = {"a": a, "b": b}
+        for name, keys in sets.items():
+            want = sum(r[2] for r in rows if all({"a": r[0], "b": r[1]}[k] == mine[k] for k in keys))
+            assert got[(i, name)] == want, (i, name)
