@@ -23,6 +23,10 @@ RECOMMENDED_CONF = {
     # Split skewed partitions of a join side (a seller holding a large share of the ads).
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    # Target shuffle partition size after coalescing, and input split size of the Parquet scans:
+    # a few hundred MB keeps task counts manageable at tens of TB without spilling.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
     # Broadcast a join side only when its measured size is below this bound.
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.session.timeZone": "UTC",
