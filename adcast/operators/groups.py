@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adcast.functions.scalars import log1p_ratio
+from adcast.session import materialize
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
@@ -72,7 +73,8 @@ def key_set_stats(df: DataFrame, key_sets: Mapping[str, Sequence[str]], aggs: Se
     of key sets; ``grouping_id`` tells the sets apart. The per-group table has
     one row per distinct key, not per input row, and is joined back once on
     (key set, key values) after each row is exploded into one row per key
-    set. It is broadcast only after a row-count check; otherwise the join
+    set. It is written to the shared scratch folder (cutting the lineage) and
+    broadcast only after a row-count check of those files; otherwise the join
     shuffles and adaptive execution splits a hot key's partition. Rows with a
     null key in a set find no group there (their aggregate columns are null)
     unless ``null_keys_group``, where nulls form a group of their own.
@@ -101,6 +103,8 @@ def key_set_stats(df: DataFrame, key_sets: Mapping[str, Sequence[str]], aggs: Se
     rows = df.select(*carry, F.explode(F.array(*[
         F.struct(F.lit(name).alias("key_set"), _key_array(keys, null_keys_group).alias("__key"))
         for name, keys in key_sets.items()])).alias("__s")).select(*carry, "__s.key_set", "__s.__key")
+    # The per-group table is written once, so the size check reads files instead of re-running the aggregate.
+    table = materialize(table, df.sparkSession, "key-set-stats")
     joined = rows.join(broadcast_if_small(table, max_broadcast_rows), ["key_set", "__key"], "left")
     return joined.select(*carry, "key_set", *[F.col(f"`{c}`") for c in agg_names])
 
