@@ -63,3 +63,14 @@ def test_saved_model_rescoring_is_exact(spark):
     assert set(fitted) == set(rescored) == test_ids
     assert all(fitted[k] == rescored[k] for k in fitted)
     assert all(0.0 <= v <= 1.0 for v in fitted.values())
+
+
+def test_vocabulary_min_count_keeps_words_within_budget(spark):
+    # Made-up documents: word k appears k times, so counts are 1..40.
+    docs = [[f"w{k}"] * k for k in range(1, 41)]
+    df = spark.createDataFrame([(d,) for d in docs], "tokens array<string>")
+    floor, total = text_models.vocabulary_min_count(df, "tokens", 5, 100)
+    assert (floor, total) == (5, sum(range(1, 41)))
+    cut, _ = text_models.vocabulary_min_count(df, "tokens", 5, 10)
+    kept = sum(1 for k in range(1, 41) if k >= cut)
+    assert cut > 5 and 8 <= kept <= 10
