@@ -47,3 +47,20 @@ def test_positions_are_a_permutation(spark):
     pos = ops.ordered_positions(df, ["k"], spark).toPandas()
     assert sorted(pos["position"]) == list(range(1000))
     assert (pos.sort_values("k")["position"].values == range(1000)).all()
+
+
+def test_exact_quantiles_equal_spark_percentile(spark):
+    import random
+
+    from adcast.operators.splits import exact_quantiles
+
+    rng = random.Random(11)
+    values = [round(rng.random(), 2) for _ in range(3000)] + [0.0] * 2000 + [None] * 30 + [1.0] * 7
+    df = spark.createDataFrame([(v,) for v in values], "y double").repartition(9)
+    probs = [0.0, 0.2, 0.4, 0.5, 0.6, 0.8, 0.999, 1.0]
+    want = df.agg(F.percentile("y", F.array(*[F.lit(p) for p in probs]))).first()[0]
+    assert exact_quantiles(df, "y", probs, spark) == want
+    one = spark.createDataFrame([(3.5,), (None,)], "y double")
+    assert exact_quantiles(one, "y", [0.2, 0.9], spark) == [3.5, 3.5]
+    none = spark.createDataFrame([(None,)], "y double")
+    assert exact_quantiles(none, "y", [0.5], spark) == [None]
