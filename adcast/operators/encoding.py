@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from adcast.functions.stats import named_stat
 from adcast.operators.groups import join_back
+from adcast.operators.quantiles import exact_quantiles_by
 
 
 def smoothing_weight(n: Column, min_samples_leaf: float, smoothing: float) -> Column:
@@ -46,10 +47,9 @@ def fit_target_encoding(train: DataFrame, keys: Sequence[str], target: str, stat
         prior = scalar(train, F.avg(target))
     labelled = train.where(F.col(target).isNotNull())
     if stat == "median":
-        # Exact median from (keys, value, count) rows: a group's buffer holds its distinct values only.
-        grouped = (labelled.groupBy(*keys, target).agg(F.count(F.lit(1)).alias("__w"))
-                   .groupBy(*keys).agg(F.sum("__w").alias("n"),
-                                       F.percentile(F.col(target), 0.5, F.col("__w")).alias("__stat")))
+        # Exact medians from range-partitioned prefix sums: no buffer holds a group's values.
+        grouped = exact_quantiles_by(labelled, keys, target, [0.5]).select(
+            *keys, "n", F.col("quantiles")[0].alias("__stat"))
     else:
         grouped = labelled.groupBy(*keys).agg(F.count(target).alias("n"),
                                               named_stat(stat, F.col(target)).alias("__stat"))

@@ -9,12 +9,12 @@ no window ever sees all rows in one task.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adcast.operators.quantiles import exact_quantiles_by
 from adcast.session import materialize
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
@@ -46,45 +46,16 @@ def ordered_positions(df: DataFrame, order: Sequence[str | Column], spark: Spark
     return out.withColumn("position", (F.col("__off") + local).cast("bigint")).drop("__pid", "__off", "__mid")
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float], spark: SparkSession) -> list[float | None]:
-    """Exact quantiles of the non-null values of ``col`` with linear interpolation.
+def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
+    """Exact quantiles of the non-null values of ``col`` with linear interpolation, as a list.
 
-    The same numbers as Spark's ``percentile``, without holding every distinct
-    value in one aggregation buffer: distinct values with their counts are
-    range-partitioned, sorted and written once; a value's count of smaller
-    values is its partition's offset (a table with one row per partition) plus
-    a running sum inside its partition. Only the rows holding the one or two
-    positions around each quantile reach the driver.
+    The same numbers as Spark's ``percentile``, computed by
+    ``exact_quantiles_by`` so no single buffer holds every distinct value.
     """
-    freq = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("__w"))
-    tagged = materialize(freq.orderBy(col).withColumn("__mid", F.monotonically_increasing_id()), spark, "quantiles")
-    pid = F.shiftright(F.col("__mid"), _LOCAL_BITS)
-    tagged = tagged.withColumn("__pid", pid)
-    totals = tagged.groupBy("__pid").agg(F.sum("__w").alias("__tot"))
-    n = totals.agg(F.sum("__tot")).first()[0] or 0
-    if n == 0:
+    row = exact_quantiles_by(df, [], col, probs).first()
+    if row is None or not row["n"]:
         return [None] * len(probs)
-    w_part = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("__off", F.coalesce(F.sum("__tot").over(w_part), F.lit(0))).select("__pid", "__off")
-    w_in = Window.partitionBy("__pid").orderBy("__mid").rowsBetween(Window.unboundedPreceding, -1)
-    cum = (tagged.join(F.broadcast(offsets), "__pid")
-           .withColumn("__before", F.col("__off") + F.coalesce(F.sum("__w").over(w_in), F.lit(0))))
-    positions = [(n - 1) * float(q) for q in probs]
-    wanted = sorted({int(math.floor(h)) for h in positions} | {int(math.ceil(h)) for h in positions})
-    hit = None
-    for i in wanted:
-        c = (F.col("__before") <= i) & (F.lit(i) < F.col("__before") + F.col("__w"))
-        hit = c if hit is None else hit | c
-    rows = cum.where(hit).select(F.col(col).cast("double").alias("v"), "__before", "__w").collect()
-
-    def value_at(i: int) -> float:
-        return next(r["v"] for r in rows if r["__before"] <= i < r["__before"] + r["__w"])
-
-    out = []
-    for h in positions:
-        lo, hi = int(math.floor(h)), int(math.ceil(h))
-        out.append(value_at(lo) if lo == hi else (hi - h) * value_at(lo) + (h - lo) * value_at(hi))
-    return out
+    return list(row["quantiles"])
 
 
 def time_split(df: DataFrame, date_col: str, cutoff: str) -> Column:
@@ -126,7 +97,7 @@ def stratified_split(df: DataFrame, id_col: str, target: str, p: float, bins: in
     """
     y = F.col(target)
     probs = [i / bins for i in range(1, bins)]
-    cuts = exact_quantiles(df, target, probs, spark)
+    cuts = exact_quantiles(df, target, probs)
     b = F.lit(1)
     for c in cuts:
         if c is not None:

@@ -78,3 +78,17 @@ def test_key_set_stats_null_keys_form_a_group(spark):
         for name, keys in sets.items():
             want = sum(r[2] for r in rows if all({"a": r[0], "b": r[1]}[k] == mine[k] for k in keys))
             assert got[(i, name)] == want, (i, name)
+
+
+def test_grouped_exact_quantiles_equal_spark_percentile(spark):
+    from adcast.operators.quantiles import exact_quantiles_by
+
+    rng = random.Random(5)
+    rows = [(rng.choice(["a", "b", None]), float(rng.randint(0, 50))) for _ in range(4000)]
+    rows += [("c", 2.0), ("b", None), ("a", 1e9)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(6)
+    probs = [0.25, 0.5, 0.75, 0.999]
+    got = {r.g: (r.n, list(r.quantiles)) for r in exact_quantiles_by(df, ["g"], "x", probs).collect()}
+    want = {r.g: (r.n, list(r.q)) for r in df.where("x IS NOT NULL").groupBy("g").agg(
+        F.count("x").alias("n"), F.percentile("x", F.array(*[F.lit(p) for p in probs])).alias("q")).collect()}
+    assert got == want

@@ -59,8 +59,8 @@ def test_exact_quantiles_equal_spark_percentile(spark):
     df = spark.createDataFrame([(v,) for v in values], "y double").repartition(9)
     probs = [0.0, 0.2, 0.4, 0.5, 0.6, 0.8, 0.999, 1.0]
     want = df.agg(F.percentile("y", F.array(*[F.lit(p) for p in probs]))).first()[0]
-    assert exact_quantiles(df, "y", probs, spark) == want
+    assert exact_quantiles(df, "y", probs) == want
     one = spark.createDataFrame([(3.5,), (None,)], "y double")
-    assert exact_quantiles(one, "y", [0.2, 0.9], spark) == [3.5, 3.5]
+    assert exact_quantiles(one, "y", [0.2, 0.9]) == [3.5, 3.5]
     none = spark.createDataFrame([(None,)], "y double")
-    assert exact_quantiles(none, "y", [0.5], spark) == [None]
+    assert exact_quantiles(none, "y", [0.5]) == [None]
