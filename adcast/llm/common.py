@@ -32,8 +32,8 @@ def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Da
     that hold more than 1 / MAX_HOT_GROUPS of the rows number fewer than
     MAX_HOT_GROUPS whatever the data, so they are broadcast; their rows then go
     through the shuffle join under keys of their own, which match nothing and
-    spread evenly. ``key`` must be a bigint without nulls and the column names
-    must not clash. ``groups`` is read several times: pass a written table.
+    spread evenly. ``key`` must be a bigint or a hash as text, without nulls,
+    and the column names must not clash. ``groups`` is read several times: pass a written table.
     """
     values = [c for c in groups.columns if c not in (key, size)]
     total = groups.agg(F.sum(size)).first()[0] or 0
@@ -41,7 +41,8 @@ def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Da
            .select(key, F.struct(*values).alias("__hot")))
     rest = (groups.where(F.col(size) <= F.lit(total / MAX_HOT_GROUPS))
             .select(F.col(key).alias("__key"), F.struct(*values).alias("__rest")))
-    spread = F.when(F.col("__hot").isNull(), F.col(key)).otherwise(F.xxhash64(F.monotonically_increasing_id()))
+    spread = F.when(F.col("__hot").isNull(), F.col(key)).otherwise(
+        F.xxhash64(F.monotonically_increasing_id()).cast(rows.schema[key].dataType))
     joined = (rows.join(F.broadcast(hot), key, "left").withColumn("__key", spread)
               .join(rest, "__key", "left").withColumn("__found", F.coalesce("__hot", "__rest")))
     return joined.select(*rows.columns, *[F.col("__found")[v].alias(v) for v in values])
