@@ -26,7 +26,7 @@ from adcast.llm.common import read_table
 from adcast.llm.vocabularies import SPLIT_PATTERN, vocabulary_path
 from adcast.session import materialize
 
-#: Number of the most frequent pre-tokens whose counts are broadcast.
+#: At most this many of the most frequent pre-tokens have their counts broadcast.
 HEAD_SIZE = 2 ** 18
 #: A task hands its partial frequencies on when it holds this many distinct pre-tokens.
 FLUSH_SIZE = 500_000
@@ -97,6 +97,16 @@ def _split_counts(path: str, head):
     return run
 
 
+def _least_frequency(pieces: DataFrame, head_size: int) -> float:
+    """A frequency that at most ``head_size`` pieces reach, found from counts per eighth of a power of two."""
+    steps = pieces.groupBy(F.floor(F.log2("n") * 8).alias("step")).count().collect()
+    for step, count in sorted(steps, reverse=True):
+        head_size -= count
+        if head_size < 0:
+            return 2 ** ((step + 1) / 8)
+    return 0.0
+
+
 def token_counts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text",
                  head_size: int = HEAD_SIZE) -> DataFrame:
     """(id, n_bytes, n_tokens), one row per row of ``docs``, as the tokenizer file's library counts them.
@@ -109,7 +119,7 @@ def token_counts(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
     pieces = (texts.select("text").mapInPandas(_frequencies(path), "piece string, n long")
               .groupBy("piece").agg(F.sum("n").alias("n")))
     pieces = materialize(pieces.withColumn("tokens", count_pieces(path)("piece")), spark, "piece-counts")
-    frequent = pieces.orderBy(F.desc("n"), "piece").limit(head_size).toPandas()
+    frequent = pieces.where(F.col("n") >= _least_frequency(pieces, head_size)).toPandas()
     head = spark.sparkContext.broadcast(dict(zip(frequent["piece"], frequent["tokens"].tolist())))
 
     rows = texts.select(F.monotonically_increasing_id().alias("row"), "id", F.octet_length("text").cast("long").alias("n_bytes"), "text")
