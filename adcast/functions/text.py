@@ -26,6 +26,7 @@ _LAT_PAIR = "".join(l for _, l in LOOKALIKE_PAIRS)
 
 WORD_TOKEN = r"[\p{L}\p{N}_]+"        # letters, digits and underscore, Unicode-aware
 ALNUM_TOKEN = r"[\p{L}\p{N}]+"        # letters and digits
+WHITE_SPACE = r"(?U)\s+"              # runs of white space, no-break spaces included
 NON_WS = r"(?U)\S+"                   # maximal runs of non-whitespace
 NON_WORD_RUN = r"[^\p{L}\p{N}_]+"     # separators between word tokens
 
@@ -104,7 +105,7 @@ def clean_text(c: Column, mode: str = "letters", symbols: str = "") -> Column:
         x = F.regexp_replace(x, PUNCT, "")
     else:
         raise ValueError(f"unknown mode {mode!r}")
-    return F.trim(F.regexp_replace(x, r"\s+", " "))
+    return F.trim(F.regexp_replace(x, WHITE_SPACE, " "))
 
 
 def normalize_text(c: Column) -> Column:
@@ -116,7 +117,7 @@ def normalize_text(c: Column) -> Column:
 def sentences(c: Column) -> Column:
     """Normalised, lower-cased, space-collapsed sentences of a text (empties dropped)."""
     pieces = F.split(normalize_text(c), r"[.!?;\n]", -1)
-    cleaned = F.transform(pieces, lambda s: F.trim(F.regexp_replace(F.lower(s), r"\s+", " ")))
+    cleaned = F.transform(pieces, lambda s: F.trim(F.regexp_replace(F.lower(s), WHITE_SPACE, " ")))
     return F.filter(cleaned, lambda s: s != "")
 
 

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adcast.functions.scalars import clip
+from adcast.functions.stats import pearson
 
 
 def reduce_scores(scores: DataFrame, model: str = "model", item: str = "item_id",
@@ -105,26 +106,17 @@ def blend_with_pool(reduced: DataFrame, alignment: DataFrame, ids: DataFrame, an
 def model_agreement(reduced: DataFrame, models: Sequence[str], item: str = "item_id") -> DataFrame:
     """Pearson r of each ordered model pair over shared ids, and each model's mean r.
 
-    Scores are pivoted to one row per id (one column per model), so every pair's
-    correlation is one aggregate over the same rows; no id-by-id pair rows.
+    Scores are gathered to one row per id (one column per model, by position),
+    so all pairs are one aggregate over the same rows; no id-by-id pair rows.
     """
-    wide = reduced.groupBy(item).pivot("model", list(models)).agg(F.first("score"))
-    aggs = []
-    for i, a in enumerate(models):
-        for b in models[i + 1:]:
-            both = F.col(f"`{a}`").isNotNull() & F.col(f"`{b}`").isNotNull()
-            aggs += [F.count_if(both).alias(f"n|{a}|{b}"), F.corr(f"`{a}`", f"`{b}`").alias(f"r|{a}|{b}")]
-    if not aggs:
-        return reduced.sparkSession.createDataFrame([], "model_a string, model_b string, n_shared bigint, r double, mean_r double")
-    row = wide.agg(*aggs)
+    schema = "model_a string, model_b string, n_shared bigint, r double, mean_r double"
+    if len(models) < 2:
+        return reduced.sparkSession.createDataFrame([], schema)
+    wide = reduced.groupBy(item).agg(*[F.max(F.when(F.col("model") == m, F.col("score"))).alias(f"m{i}") for i, m in enumerate(models)])
     pairs = []
     for i, a in enumerate(models):
-        for b in models[i + 1:]:
-            n, r = F.col(f"`n|{a}|{b}`"), F.col(f"`r|{a}|{b}`")
-            r_ok = F.when(n >= 2, r)
-            pairs += [F.struct(F.lit(a).alias("model_a"), F.lit(b).alias("model_b"), n.alias("n_shared"), r_ok.alias("r")),
-                      F.struct(F.lit(b).alias("model_a"), F.lit(a).alias("model_b"), n.alias("n_shared"), r_ok.alias("r"))]
-    long = row.select(F.explode(F.array(*pairs)).alias("p")).select("p.*")
-    mean_r = long.groupBy("model_a").agg(F.avg("r").alias("mean_r"))
-    return long.join(mean_r, "model_a", "left").select(
-        "model_a", "model_b", F.col("n_shared").cast("bigint"), "r", "mean_r")
+        for j, b in enumerate(models[i + 1:], i + 1):
+            n, r = pearson(F.col(f"m{i}"), F.col(f"m{j}"))
+            pairs += [F.struct(F.lit(x).alias("model_a"), F.lit(y).alias("model_b"), n.alias("n_shared"), r.alias("r")) for x, y in ((a, b), (b, a))]
+    long = wide.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+    return long.withColumn("mean_r", F.avg("r").over(Window.partitionBy("model_a")))

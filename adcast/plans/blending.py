@@ -35,9 +35,9 @@ def blend_submissions(spark: SparkSession, tables: str) -> DataFrame:
     report table written next to the submission.
     """
     blend, report = ops.blend_weighted(_reduced(spark, tables), BLEND_WEIGHTS)
-    save_table(report, spark, "blend_submissions_left_out")
-    out = save_table(blend, spark, "blend_submissions")
-    write_submission_csv(out, table_path(spark, "blend_submissions_csv"))
+    save_table(report, spark, "blend_submissions_left_out", tables)
+    out = save_table(blend, spark, "blend_submissions", tables)
+    write_submission_csv(out, table_path(spark, "blend_submissions_csv", tables))
     return out
 
 
@@ -87,7 +87,7 @@ def blend_with_pool(spark: SparkSession, tables: str) -> DataFrame:
     ids = read_table(spark, tables, "test_ads").select("item_id")
     alignment = ops.check_alignment(scores, ids)
     blend, skipped = ops.blend_with_pool(ops.reduce_scores(scores), alignment, ids, POOL_ANCHOR, POOL_ANCHOR_WEIGHT)
-    save_table(skipped, spark, "blend_with_pool_skipped")
+    save_table(skipped, spark, "blend_with_pool_skipped", tables)
     return blend
 
 
@@ -130,8 +130,8 @@ def write_submission(spark: SparkSession, tables: str) -> DataFrame:
     ids = read_table(spark, tables, "test_ads").select("item_id")
     out = ids.join(reduced.select("item_id", "score"), "item_id", "left").select(
         "item_id", clip(F.col("score")).alias("deal_probability"))
-    out = save_table(out, spark, "write_submission")
-    write_submission_csv(out, table_path(spark, "write_submission_csv"))
+    out = save_table(out, spark, "write_submission", tables)
+    write_submission_csv(out, table_path(spark, "write_submission_csv", tables))
     return out
 
 

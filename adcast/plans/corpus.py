@@ -55,7 +55,7 @@ def word_vocabulary(spark: SparkSession, tables: str, field: str,
 def fit_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
     """Unigram and bigram vocabulary of ad titles: 3 <= df <= 0.9 N, the 5,000 most frequent; saved for scoring."""
     _, vocab, _ = word_vocabulary(spark, tables, "title")
-    return save_table(vocab.select("term", "df", "total", "rank"), spark, "title_vocabulary")
+    return save_table(vocab.select("term", "df", "total", "rank"), spark, "title_vocabulary", tables)
 
 
 def _vocab_sql(field: str, max_terms: int = VOCAB_MAX_TERMS) -> str:
@@ -100,7 +100,7 @@ def description_tfidf(spark: SparkSession, tables: str, field: str = "descriptio
 def tfidf_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Long TF-IDF weights of ad descriptions; the vocabulary with idf is saved for later scoring."""
     weights, vocab_idf = description_tfidf(spark, tables)
-    save_table(vocab_idf.select("term", "df", "total", "rank", "idf"), spark, "description_tfidf_vocabulary")
+    save_table(vocab_idf.select("term", "df", "total", "rank", "idf"), spark, "description_tfidf_vocabulary", tables)
     return weights.select("item_id", "term", "weight")
 
 

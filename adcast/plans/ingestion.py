@@ -12,7 +12,7 @@ from adcast.sources.tables import LISTING_SCHEMA
 def ingest_ads(spark: SparkSession, tables: str) -> DataFrame:
     """Read the three ad tables with fixed schemas, quarantine invalid rows with a reason,
     and write the tagged listing table (a rerun replaces it)."""
-    return ingest(spark, tables, table_path(spark, "listings"), table_path(spark, "listings_quarantine"))
+    return ingest(spark, tables, table_path(spark, "listings", tables), table_path(spark, "listings_quarantine", tables))
 
 
 _COLS = ", ".join(LISTING_SCHEMA.fieldNames()[:-1])

@@ -9,7 +9,6 @@ folder, keyed by the tables folder they were fitted on.
 
 from __future__ import annotations
 
-import hashlib
 import statistics
 from concurrent.futures import ThreadPoolExecutor
 
@@ -43,7 +42,7 @@ TEXT_TREE_TERMS = 500
 
 def model_dir(spark: SparkSession, name: str, tables: str) -> str:
     """Where a job's fitted artefacts for one tables folder live."""
-    return table_path(spark, f"{name}-{hashlib.sha1(tables.encode()).hexdigest()[:10]}")
+    return table_path(spark, name, tables)
 
 
 def _ads(spark: SparkSession, tables: str) -> DataFrame:

@@ -21,7 +21,7 @@ PROFILE_COLUMNS = ["avg_days_up_user", "avg_times_up_user", "sd_days_up_user", "
 def item_period_rollup(spark: SparkSession, tables: str) -> DataFrame:
     """Per ad: total days shown, number of display periods, mean activation-to-display delay."""
     periods = read_table(spark, tables, "ad_periods")
-    return save_table(ops.item_period_rollup(periods), spark, "item_period_rollup")
+    return save_table(ops.item_period_rollup(periods), spark, "item_period_rollup", tables)
 
 
 ITEM_PERIOD_ROLLUP_SQL = """
@@ -38,7 +38,7 @@ def _profile(spark: SparkSession, tables: str) -> DataFrame:
 
 def user_period_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Per seller: mean and sd of item days shown and times shown, and distinct ads."""
-    return save_table(_profile(spark, tables), spark, "user_period_profile")
+    return save_table(_profile(spark, tables), spark, "user_period_profile", tables)
 
 
 USER_PERIOD_PROFILE_SQL = """
@@ -82,7 +82,7 @@ def user_category_activity(spark: SparkSession, tables: str) -> DataFrame:
     return save_table(out.select(
         "user_id", "category_name", "mean_days_up", "mean_times_up", "mean_start_delay", "log_mean_price",
         "log_mean_seq", "sd_days_up", "sd_times_up", "sd_start_delay", "sd_price", "sd_seq", "n_items",
-        "n_rows", F.col("user_rows").cast("bigint"), "category_share"), spark, "user_category_activity")
+        "n_rows", F.col("user_rows").cast("bigint"), "category_share"), spark, "user_category_activity", tables)
 
 
 USER_CATEGORY_ACTIVITY_SQL = """

@@ -121,7 +121,7 @@ WITH ads AS (SELECT item_id, description AS d FROM train_ads UNION ALL SELECT it
 n AS (SELECT item_id, regexp_replace(regexp_replace(translate(d, 'ёЁ²', 'еЕ2'), '([0-9])\\.([0-9])', '\\1,\\2', 'g'),
                                      '([0-9])\\.([0-9])', '\\1,\\2', 'g') AS t FROM ads WHERE d IS NOT NULL),
 p AS (SELECT item_id, list_filter(list_transform(string_split_regex(t, '[.!?;\\n]'),
-                                                 lambda s: trim(regexp_replace(lower(s), '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g'))),
+                                                 lambda s: trim(regexp_replace(lower(s), '[\\s\\x0B\\x{85}\\p{Z}]+', ' ', 'g'))),
                                   lambda s: s <> '') AS l FROM n)
 SELECT item_id, CAST(unnest(range(len(l))) AS INTEGER) AS pos, unnest(l) AS sentence FROM p WHERE len(l) > 0
 """

@@ -8,6 +8,7 @@ temporary folder; a session without either setting is a configuration error.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -68,14 +69,23 @@ def table_dir(spark: SparkSession) -> str:
     return checkpoint_dir(spark) + "/adcast-tables"
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """Stable location of a named output table (reruns overwrite it)."""
-    return f"{table_dir(spark)}/{name}"
+def table_path(spark: SparkSession, name: str, tables: str) -> str:
+    """Stable location of an output table made from the ``tables`` folder (reruns overwrite it)."""
+    return f"{table_dir(spark)}/{name}-{hashlib.sha1(tables.encode()).hexdigest()[:10]}"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh location for an intermediate table of one run."""
-    return f"{checkpoint_dir(spark)}/adcast-scratch/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh location for an intermediate table of one run.
+
+    It lies in a folder of this application's own, which Hadoop removes when the application ends.
+    """
+    context = spark.sparkContext
+    own = f"{checkpoint_dir(spark)}/adcast-scratch/{context.applicationId}"
+    folder = context._jvm.org.apache.hadoop.fs.Path(own)
+    files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return f"{own}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
@@ -90,8 +100,8 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def save_table(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
-    """Write ``df`` to its named table location, replacing an earlier run, and read it back."""
-    path = table_path(spark, name)
+def save_table(df: DataFrame, spark: SparkSession, name: str, tables: str) -> DataFrame:
+    """Write ``df`` to its location for the ``tables`` folder, replacing an earlier run, and read it back."""
+    path = table_path(spark, name, tables)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
