@@ -32,6 +32,10 @@ def _terms(col: str):
 
 
 def _docs(spark: SparkSession, tables: str, col: str) -> DataFrame:
+    """(item_id, ``col``) of train and test ads; 'params' stands for the three parameters joined by spaces."""
+    if col == "params":
+        params = ["param_1", "param_2", "param_3"]
+        return labelled_and_unlabelled(spark, tables, ["item_id", *params]).select("item_id", F.concat_ws(" ", *params).alias(col))
     return labelled_and_unlabelled(spark, tables, ["item_id", col])
 
 

@@ -11,9 +11,10 @@ from __future__ import annotations
 
 import statistics
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import Binarizer, VectorSlicer
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from adcast.functions.scalars import clip
 from adcast.operators import models as ml
 from adcast.operators.encoding import apply_label_codes, fit_label_codes
-from adcast.operators.splits import assign_folds, random_split
+from adcast.operators.fold_means import apply_fold_means, fit_fold_means
+from adcast.operators.splits import assign_folds, hash_fold, random_split
 from adcast.operators.vectors import indexed_terms, sparse_vectors
 from adcast.plans.corpus import description_tfidf
 from adcast.session import materialize, table_path
@@ -35,9 +37,10 @@ HOLDOUT = 0.10
 CATEGORICAL = ["category_name", "parent_category_name", "region", "city", "user_type",
                "param_1", "param_2", "param_3", "image_top_1"]
 NUMERIC = ["price", "item_seq_number", "weekday", "title_len", "description_len"]
-MAX_NOMINAL = 64
+FOLDS = 5
 RIDGE_ALPHA = 30.0
-TEXT_TREE_TERMS = 500
+#: Terms of each text field's vocabulary, the commonest ones.
+TEXT_TERMS = 5000
 
 
 def model_dir(spark: SparkSession, name: str, tables: str) -> str:
@@ -50,30 +53,23 @@ def _ads(spark: SparkSession, tables: str) -> DataFrame:
                                                    "activation_date", "title", "description", TARGET])
 
 
-def deal_features(ads: DataFrame, codes: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Per ad: category codes (an unseen level gets its own code) and numeric features in one vector.
+def deal_features(ads: DataFrame, means: DataFrame, left_out: int | None = None) -> tuple[DataFrame, list[str]]:
+    """Per ad: categories as out-of-fold mean targets (see ``fold_means``) and numeric features in one vector.
 
-    Categories with at most 64 levels are tagged categorical for the trees;
-    larger ones enter as ordered codes. Missing price is -1; text lengths of a
-    missing text are 0. Returns the frame and the feature names in vector order.
+    ``ads`` has a ``fold``, null where the ad's own target is not in ``means``.
+    Missing price is -1; text lengths of a missing text are 0. Returns the frame
+    and the feature names in vector order.
     """
-    levels = {r["column"]: r["n"] for r in codes.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
-    typed = ads.withColumn("image_top_1", F.col("image_top_1").cast("string"))
-    coded = apply_label_codes(typed, codes, CATEGORICAL)
-    cols = []
-    for c in CATEGORICAL:
-        n = levels.get(c, 0)
-        filled = F.coalesce(F.col(f"{c}_code"), F.lit(n))
-        coded = coded.withColumn(f"{c}_code", filled)
-        cols.append(ml.nominal(f"{c}_code", n + 1) if n + 1 <= MAX_NOMINAL else filled.cast("double").alias(f"{c}_code"))
+    coded = apply_fold_means(ads, means, CATEGORICAL, left_out=left_out)
+    cols = [f"{c}_mean" for c in CATEGORICAL]
     num = [F.coalesce(F.col("price"), F.lit(-1.0)).alias("price"),
            F.col("item_seq_number").cast("double").alias("item_seq_number"),
            F.weekday("activation_date").cast("double").alias("weekday"),
            F.coalesce(F.length("title"), F.lit(0)).cast("double").alias("title_len"),
            F.coalesce(F.length("description"), F.lit(0)).cast("double").alias("description_len")]
-    frame = coded.select("item_id", "source", TARGET, *cols, *num)
-    names = [f"{c}_code" for c in CATEGORICAL] + NUMERIC
-    return ml.assemble(frame, names), names
+    kept = [c for c in ("item_id", "source", "fold", "is_valid", TARGET) if c in ads.columns]
+    frame = coded.select(*kept, *cols, *num)
+    return ml.assemble(frame, [*cols, *NUMERIC]), [*CATEGORICAL, *NUMERIC]
 
 
 def _holdout(spark: SparkSession, train: DataFrame) -> DataFrame:
@@ -81,15 +77,17 @@ def _holdout(spark: SparkSession, train: DataFrame) -> DataFrame:
     return train.join(split, "item_id").withColumn("is_valid", F.col("split") == "valid").drop("split")
 
 
-def _prepare(spark: SparkSession, tables: str, codes_path: str | None = None):
+def _prepare(spark: SparkSession, tables: str, means_path: str):
+    """Train rows with ``is_valid``, test rows and feature names; category means come from the rows that are fitted on."""
     ads = _ads(spark, tables)
-    codes = fit_label_codes(ads.withColumn("image_top_1", F.col("image_top_1").cast("string")), CATEGORICAL)
-    codes = materialize(codes, spark, "deal-codes") if codes_path is None else save_table_at(codes, spark, codes_path)
-    feats, names = deal_features(ads, codes)
+    train = _holdout(spark, ads.where(F.col("source") == "train"))
+    train = train.withColumn("fold", F.when(~F.col("is_valid"), hash_fold(F.col("item_id"), FOLDS, SEED)))
+    means = save_table_at(fit_fold_means(train.where(~F.col("is_valid")), CATEGORICAL, TARGET, "fold", FOLDS), spark, means_path)
+    test = ads.where(F.col("source") == "test").withColumns({"is_valid": F.lit(False), "fold": F.lit(None).cast("int")})
+    every = train.select(test.columns).unionByName(test)
+    feats, names = deal_features(every, means)
     feats = materialize(feats, spark, "deal-features")
-    train = _holdout(spark, feats.where(F.col("source") == "train"))
-    test = feats.where(F.col("source") == "test")
-    return train, test, names
+    return feats.where(F.col("source") == "train"), feats.where(F.col("source") == "test"), names
 
 
 def save_table_at(df: DataFrame, spark: SparkSession, path: str) -> DataFrame:
@@ -105,8 +103,8 @@ def _report(spark: SparkSession, name: str, tables: str, values: dict[str, float
 
 def _fit_deal_model(spark: SparkSession, tables: str, name: str = "boosted_deal_model", params=None):
     base = model_dir(spark, name, tables)
-    train, test, names = _prepare(spark, tables, base + "/codes")
-    model, best, _ = ml.fit_best_rounds(train, TARGET, "is_valid", params=params)
+    train, test, names = _prepare(spark, tables, base + "/category_means")
+    model, best, _ = ml.fit_gbt(train, TARGET, "is_valid", params=params)
     valid = train.where("is_valid")
     hold = ml.rmse(model.transform(valid), TARGET)
     const = ml.constant_rmse(train.where(~F.col("is_valid")), valid, TARGET)
@@ -116,7 +114,7 @@ def _fit_deal_model(spark: SparkSession, tables: str, name: str = "boosted_deal_
 def boosted_deal_model(spark: SparkSession, tables: str) -> DataFrame:
     """Boosted trees on ad features with a 10% hold-out choosing the round; clipped test scores.
 
-    Saves the model and its category codes, a report of hold-out RMSE, the
+    Saves the model and its category means, a report of hold-out RMSE, the
     constant-mean RMSE and the chosen round, and a two-column submission.
     """
     model, _, test, _, report = _fit_deal_model(spark, tables)
@@ -129,19 +127,21 @@ def boosted_deal_model(spark: SparkSession, tables: str) -> DataFrame:
     return out
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    context = spark.sparkContext
+    folder = context._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(context._jsc.hadoopConfiguration()).exists(folder)
+
+
 def score_saved_model(spark: SparkSession, tables: str) -> DataFrame:
-    """Score test ads with the saved deal model and its saved codes (fitting it first if absent)."""
+    """Score test ads with the saved deal model and its saved category means; it is fitted first if there is none."""
     base = model_dir(spark, "boosted_deal_model", tables)
-    try:
-        model = GBTRegressionModel.load(base + "/model")
-        codes = spark.read.parquet(base + "/codes")
-    except Exception:
+    if not _exists(spark, base + "/model"):
         boosted_deal_model(spark, tables)
-        model = GBTRegressionModel.load(base + "/model")
-        codes = spark.read.parquet(base + "/codes")
-    ads = _ads(spark, tables).where(F.col("source") == "test")
-    feats, _ = deal_features(ads, codes)
-    out = model.transform(feats).select("item_id", clip(F.col("prediction")).alias(TARGET))
+    model = GBTRegressionModel.load(base + "/model")
+    ads = _ads(spark, tables).where(F.col("source") == "test").withColumn("fold", F.lit(None).cast("int"))
+    feats, _ = deal_features(ads, spark.read.parquet(base + "/category_means"))
+    out = save_table_at(model.transform(feats).select("item_id", clip(F.col("prediction")).alias(TARGET)), spark, base + "/rescored")
     write_submission(out, base + "/rescored_submission")
     return out
 
@@ -165,7 +165,7 @@ def select_and_refit(spark: SparkSession, tables: str) -> DataFrame:
     save_table_at(spark.createDataFrame([(names[i], i) for i in kept], "feature string, index int"), spark,
                   base + "/kept_features")
     slicer = VectorSlicer(inputCol="features", outputCol="kept", indices=kept)
-    model2, _, _ = ml.fit_best_rounds(slicer.transform(train), TARGET, "is_valid", features="kept")
+    model2, _, _ = ml.fit_gbt(slicer.transform(train), TARGET, "is_valid", features="kept")
     hold2 = ml.rmse(model2.transform(slicer.transform(train.where("is_valid"))), TARGET)
     _report(spark, "select_and_refit", tables, {"first_holdout_rmse": first["holdout_rmse"],
                                                 "refit_holdout_rmse": hold2, "n_features": len(kept)})
@@ -180,18 +180,15 @@ def logistic_link_model(spark: SparkSession, tables: str) -> DataFrame:
     with weight 1 - y, so the classifier's log loss equals the cross-entropy
     with the fractional label.
     """
-    train, test, _ = _prepare(spark, tables)
+    train, test, _ = _prepare(spark, tables, model_dir(spark, "logistic_link_model", tables) + "/category_means")
     y = F.col(TARGET)
     doubled = (train.select("features", "is_valid", F.lit(1.0).alias("label"), y.alias("w"))
                .unionByName(train.select("features", "is_valid", F.lit(0.0).alias("label"), (1 - y).alias("w")))
                .where(F.col("w") > 0))
-    p = dict(ml.GBT_DEFAULTS)
     fit_rows, held = doubled.where(~F.col("is_valid")), doubled.where("is_valid")
-    long_run = GBTClassifier(featuresCol="features", labelCol="label", weightCol="w", **p).fit(fit_rows)
-    curve = long_run.evaluateEachIteration(held)
-    best = min(range(len(curve)), key=lambda r: (curve[r], r)) + 1
-    p["maxIter"] = best
-    clf = GBTClassifier(featuresCol="features", labelCol="label", weightCol="w", **p).fit(fit_rows)
+    clf, best, _ = ml.fit_best_rounds(
+        lambda n: GBTClassifier(featuresCol="features", labelCol="label", weightCol="w", **{**ml.GBT_DEFAULTS, "maxIter": n}).fit(fit_rows),
+        lambda model: model.evaluateEachIteration(held))
     prob = vector_to_array(F.col("probability"))[1]
     valid = clf.transform(train.where("is_valid")).withColumn("p", prob)
     _report(spark, "logistic_link_model", tables, {
@@ -201,79 +198,95 @@ def logistic_link_model(spark: SparkSession, tables: str) -> DataFrame:
     return clf.transform(test).select("item_id", prob.alias(TARGET))
 
 
-CV_FOLDS = 5
-CV_MAX_ROUNDS = 100
 CV_PATIENCE = 50
 
 
+def _cv_curves(folds: list[tuple[DataFrame, DataFrame]], features: str, params: dict, patience: int) -> tuple[int, list[list[float]]]:
+    """(best round, RMSE per round and fold), boosting until ``patience`` rounds after the best mean over the folds."""
+    def fit(n: int):
+        with ThreadPoolExecutor(max_workers=len(folds)) as pool:
+            return list(pool.map(lambda f: ml.gbt(TARGET, features, {**params, "maxIter": n}).fit(f[0]), folds))
+
+    curves: list[list[float]] = []
+    n = max(params.get("maxIter", 0), 2 * patience)
+    while True:
+        curves = [[e ** 0.5 for e in m.evaluateEachIteration(held, "squared")] for m, (_, held) in zip(fit(n), folds)]
+        means = [statistics.fmean(c) for c in zip(*curves)]
+        best = min(range(n), key=lambda r: (means[r], r)) + 1
+        if best + patience <= n:
+            return best, [list(c) for c in zip(*curves)][:best + patience]
+        n *= 2
+
+
 def boosted_cv_rounds(spark: SparkSession, tables: str) -> DataFrame:
     """Five-fold RMSE per boosting round (mean and population sd), the best round flagged,
-    then a refit on all train ads at the best round, saved."""
-    train, _, _ = _prepare(spark, tables)
-    folds = assign_folds(train.select("item_id"), "item_id", CV_FOLDS, SEED, spark)
-    data = materialize(train.join(folds, "item_id").select("item_id", "features", TARGET, "fold"), spark, "cv-data")
-    params = {"maxIter": CV_MAX_ROUNDS}
-
-    def fold_curve(f: int) -> list[float]:
-        model = ml.gbt(TARGET, params=params).fit(data.where(F.col("fold") != f))
-        return [e ** 0.5 for e in model.evaluateEachIteration(data.where(F.col("fold") == f), "squared")]
-
-    with ThreadPoolExecutor(max_workers=CV_FOLDS) as pool:
-        curves = list(pool.map(fold_curve, range(CV_FOLDS)))
-    means = [statistics.fmean(c[r] for c in curves) for r in range(CV_MAX_ROUNDS)]
-    sds = [statistics.pstdev([c[r] for c in curves]) for r in range(CV_MAX_ROUNDS)]
-    best = min(range(CV_MAX_ROUNDS), key=lambda r: (means[r], r))
-    last = min(CV_MAX_ROUNDS, best + 1 + CV_PATIENCE)
-    refit = ml.gbt(TARGET, params={"maxIter": best + 1}).fit(data)
-    refit.write().overwrite().save(model_dir(spark, "boosted_cv_rounds", tables) + "/model")
-    rows = [(r + 1, means[r], sds[r], r == best) for r in range(last)]
+    then a refit on all train ads at the best round, saved.
+
+    A fold's model sees no target of that fold, not even within the category means.
+    """
+    train = _ads(spark, tables).where(F.col("source") == "train")
+    train = train.join(assign_folds(train.select("item_id"), "item_id", FOLDS, SEED, spark), "item_id")
+    train = materialize(train, spark, "cv-ads")
+    base = model_dir(spark, "boosted_cv_rounds", tables)
+    means = save_table_at(fit_fold_means(train, CATEGORICAL, TARGET, "fold", FOLDS), spark, base + "/category_means")
+
+    def features(left_out: int | None) -> DataFrame:
+        return materialize(deal_features(train, means, left_out)[0].select("features", TARGET, "fold"), spark, "cv-features")
+
+    folds = [(data.where(F.col("fold") != f), data.where(F.col("fold") == f)) for f, data in enumerate(map(features, range(FOLDS)))]
+    best, curve = _cv_curves(folds, "features", {}, CV_PATIENCE)
+    ml.gbt(TARGET, params={"maxIter": best}).fit(features(None)).write().overwrite().save(base + "/model")
+    rows = [(r, statistics.fmean(errors), statistics.pstdev(errors), r == best) for r, errors in enumerate(curve, 1)]
     return spark.createDataFrame(rows, "round int, mean_rmse double, sd_rmse double, best boolean")
 
 
-def _text_vectors(spark: SparkSession, tables: str, fields: dict[str, int], onehot: list[str],
-                  name: str) -> tuple[DataFrame, list[str]]:
-    """(item_id, text) sparse vectors: TF-IDF blocks of several fields plus one-hot categories."""
+def _text_entries(spark: SparkSession, tables: str, fields: list[str], onehot: list[str], save_to: str | None = None,
+                  max_terms: int = TEXT_TERMS) -> tuple[DataFrame, int]:
+    """((item_id, index, value), size): TF-IDF blocks of several text fields plus one-hot categories.
+
+    Each field has its own vocabulary of at most ``max_terms`` terms, written
+    under ``save_to`` with document frequencies and idf for later scoring.
+    """
     ads = labelled_and_unlabelled(spark, tables, ["item_id", *onehot])
-    entries, names, offset = None, [], 0
-    for field, cap in fields.items():
-        weights, vocab = description_tfidf(spark, tables, field, cap)
-        indexed, fnames = indexed_terms(weights, vocab, prefix=f"{field}:")
-        part = indexed.select("item_id", (F.col("index") + offset).alias("index"), F.col("weight").alias("value"))
-        entries = part if entries is None else entries.unionByName(part)
-        names += fnames
-        offset += len(fnames)
+    entries, offset = [], 0
+    for field in fields:
+        weights, vocab = description_tfidf(spark, tables, field, max_terms)
+        if save_to:
+            vocab = save_table_at(vocab, spark, f"{save_to}/vocabulary_{field}")
+        indexed, names = indexed_terms(weights, vocab)
+        entries.append(indexed.select("item_id", (F.col("index") + offset).alias("index"), F.col("weight").alias("value")))
+        offset += len(names)
     for c in onehot:
         codes = fit_label_codes(ads, [c])
-        levels = [r["value"] for r in codes.orderBy("code").collect()]
-        coded = apply_label_codes(ads.select("item_id", c), codes, [c])
-        part = coded.select("item_id", (F.col(f"{c}_code") + offset).alias("index"), F.lit(1.0).alias("value"))
-        entries = part if entries is None else entries.unionByName(part)
-        names += [f"{c}={v}" for v in levels]
-        offset += len(levels)
-    return sparse_vectors(entries, ads, "item_id", "index", "value", offset, spark, name, out="text"), names
+        coded = apply_label_codes(ads.select("item_id", c), codes, [c]).where(F.col(f"{c}_code").isNotNull())
+        entries.append(coded.select("item_id", (F.col(f"{c}_code") + offset).alias("index"), F.lit(1.0).alias("value")))
+        offset += codes.count()
+    return materialize(reduce(DataFrame.unionByName, entries), spark, "text-entries"), offset
+
+
+def _vectors(spark: SparkSession, tables: str, entries: DataFrame, size: int, out: str = "text") -> DataFrame:
+    return sparse_vectors(entries, labelled_and_unlabelled(spark, tables, ["item_id"]), "item_id", "index", "value", size, spark, out=out)
 
 
 def _labelled(spark: SparkSession, tables: str, vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     ads = labelled_and_unlabelled(spark, tables, ["item_id", TARGET])
-    data = vectors.join(ads, "item_id")
-    train = _holdout(spark, data.where(F.col("source") == "train"))
+    data = materialize(vectors.join(ads, "item_id"), spark, "labelled-vectors")
+    train = materialize(_holdout(spark, data.where(F.col("source") == "train")), spark, "held-out-vectors")
     return train, data.where(F.col("source") == "test")
 
 
 def ridge_text_model(spark: SparkSession, tables: str) -> DataFrame:
     """Ridge (penalty 30, free intercept) on description TF-IDF; raw test predictions; model saved.
 
-    The model is fitted once, on the 90% of train ads outside the hold-out, so
-    the same model gives the hold-out report and the test scores.
+    The report comes from a fit without the hold-out; the saved model and the
+    predictions from a fit on all train ads.
     """
-    vecs, _ = _text_vectors(spark, tables, {"description": 5000}, [], "ridge-text")
-    train, test = _labelled(spark, tables, vecs)
-    fit_rows = train.where(~F.col("is_valid"))
-    model = ml.fit_ridge(fit_rows, TARGET, RIDGE_ALPHA, features="text")
-    valid = train.where("is_valid")
+    train, test = _labelled(spark, tables, _vectors(spark, tables, *_text_entries(spark, tables, ["description"], [])))
+    fit_rows, valid = train.where(~F.col("is_valid")), train.where("is_valid")
     _report(spark, "ridge_text_model", tables, {
-        "holdout_rmse": ml.rmse(model.transform(valid), TARGET),
+        "holdout_rmse": ml.rmse(ml.fit_ridge(fit_rows, TARGET, RIDGE_ALPHA, "text").transform(valid), TARGET),
         "constant_rmse": ml.constant_rmse(fit_rows, valid, TARGET)})
+    model = ml.fit_ridge(train, TARGET, RIDGE_ALPHA, "text")
     model.write().overwrite().save(model_dir(spark, "ridge_text_model", tables) + "/model")
     return model.transform(test).select("item_id", F.col("prediction").alias(TARGET))
 
@@ -281,34 +294,28 @@ def ridge_text_model(spark: SparkSession, tables: str) -> DataFrame:
 def variant_ensemble(spark: SparkSession, tables: str) -> DataFrame:
     """Mean of squared-loss and Huber (delta 1) ridge fits on raw and binarised sparse features.
 
-    Features: description TF-IDF plus one-hot category and region. All their
-    weights are non-negative, so ``Binarizer`` at 0 marks exactly the non-zero
-    entries. Reports each variant's and the mean's hold-out RMSE.
+    Features: description TF-IDF plus one-hot category and region; binarised,
+    every non-zero entry is 1. Reports each variant's and the mean's hold-out
+    RMSE; the predictions come from fits on all train ads.
     """
-    vecs, _ = _text_vectors(spark, tables, {"description": 5000}, ["category_name", "region"], "variant")
-    train, test = _labelled(spark, tables, vecs)
-    binarizer = Binarizer(threshold=0.0, inputCol="text", outputCol="binary")
-    train, test = binarizer.transform(train), binarizer.transform(test)
-    fit_rows = materialize(train.where(~F.col("is_valid")), spark, "variant-train")
-    models = {
-        "squared_raw": ml.fit_ridge(fit_rows, TARGET, RIDGE_ALPHA, "text"),
-        "squared_binary": ml.fit_ridge(fit_rows, TARGET, RIDGE_ALPHA, "binary"),
-        "huber_raw": ml.fit_huber(fit_rows, TARGET, RIDGE_ALPHA, 1.0, features="text"),
-        "huber_binary": ml.fit_huber(fit_rows, TARGET, RIDGE_ALPHA, 1.0, features="binary"),
-    }
-
-    def scored(frame: DataFrame) -> DataFrame:
-        out = frame.select("item_id", TARGET, "text", "binary")
-        for k, m in models.items():
-            out = m.setPredictionCol(k).transform(out)
-        return out.withColumn("mean", sum(F.col(k) for k in models) / len(models))
-
-    v = scored(train.where("is_valid"))
-    _report(spark, "variant_ensemble", tables, {k: ml.rmse(v, TARGET, k) for k in [*models, "mean"]})
-    return scored(test).select("item_id", clip(F.col("mean")).alias(TARGET))
-
-
-STACK_FOLDS = 5
+    entries, size = _text_entries(spark, tables, ["description"], ["category_name", "region"])
+    ones = entries.where("value != 0").withColumn("value", F.lit(1.0))
+    both = _vectors(spark, tables, entries, size).join(_vectors(spark, tables, ones, size, "binary"), "item_id")
+    train, test = _labelled(spark, tables, both)
+
+    def scored(rows: DataFrame, frame: DataFrame) -> DataFrame:
+        names = []
+        for view in ("text", "binary"):
+            for loss, fit in (("squared", ml.fit_ridge), ("huber", ml.fit_huber)):
+                names.append(f"{loss}_{view}")
+                frame = fit(rows, TARGET, RIDGE_ALPHA, features=view).setPredictionCol(names[-1]).transform(frame)
+        return frame.select("item_id", TARGET, *names, (sum(F.col(n) for n in names) / len(names)).alias("mean"))
+
+    held = scored(train.where(~F.col("is_valid")), train.where("is_valid"))
+    _report(spark, "variant_ensemble", tables, {k: ml.rmse(held, TARGET, k) for k in held.columns[2:]})
+    return scored(train, test).select("item_id", clip(F.col("mean")).alias(TARGET))
+
+
 STACK_TREES = {"maxIter": 40, "maxDepth": 3, "stepSize": 0.05}
 
 
@@ -316,76 +323,66 @@ def ridge_oof_stack(spark: SparkSession, tables: str) -> DataFrame:
     """Out-of-fold ridge scores from sparse text and one-hot categories feed boosted trees.
 
     First level: ridge (penalty 30) per fold on title and description TF-IDF
-    (own vocabularies) and one-hot category, parent, region and seller type.
+    (own vocabularies of TEXT_TERMS terms) and one-hot category, parent, region and seller type.
     Second level: trees on the out-of-fold score, price, sequence number and text
-    lengths. Writes the first-level scores and a report of both levels' 5-fold
-    RMSE; returns clipped second-level test scores.
+    lengths, as many as five-fold validation finds best. Writes the first-level
+    scores and a report of both levels' 5-fold RMSE; returns clipped second-level
+    test scores.
     """
-    vecs, _ = _text_vectors(spark, tables, {"title": 5000, "description": 5000},
-                            ["category_name", "parent_category_name", "region", "user_type"], "stack")
-    ads = labelled_and_unlabelled(spark, tables, ["item_id", TARGET, "price", "item_seq_number", "title",
-                                                  "description"])
+    vecs = _vectors(spark, tables, *_text_entries(spark, tables, ["title", "description"],
+                                                  ["category_name", "parent_category_name", "region", "user_type"]))
+    ads = labelled_and_unlabelled(spark, tables, ["item_id", TARGET, "price", "item_seq_number", "title", "description"])
     data = vecs.join(ads, "item_id")
     train = data.where(F.col("source") == "train")
-    folds = assign_folds(train.select("item_id"), "item_id", STACK_FOLDS, SEED, spark)
+    folds = assign_folds(train.select("item_id"), "item_id", FOLDS, SEED, spark)
     train = materialize(train.join(folds, "item_id"), spark, "stack-train")
     test = data.where(F.col("source") == "test")
-
-    def fit_ridge(rows: DataFrame):
-        return ml.fit_ridge(rows, TARGET, RIDGE_ALPHA, features="text")
-
-    oof_tr, oof_te = ml.out_of_fold(fit_ridge, train, test, "fold", STACK_FOLDS)
+    oof_tr, oof_te = ml.out_of_fold(lambda rows: ml.fit_ridge(rows, TARGET, RIDGE_ALPHA, features="text"), train, test, "fold", FOLDS)
     base = model_dir(spark, "ridge_oof_stack", tables)
     first = save_table_at(oof_tr.withColumn("source", F.lit("train"))
                           .unionByName(oof_te.withColumn("source", F.lit("test"))), spark, base + "/first_level")
 
-    dense = ["oof", "price_f", "seq", "title_len", "description_len"]
-
-    def second(frame: DataFrame) -> DataFrame:
-        f = frame.join(first.drop("source"), "item_id").select(
+    def second(frame: DataFrame, source: str) -> DataFrame:
+        f = frame.join(first.where(F.col("source") == source).drop("source"), "item_id").select(
             "item_id", TARGET, *(["fold"] if "fold" in frame.columns else []), "oof",
             F.coalesce(F.col("price"), F.lit(-1.0)).alias("price_f"),
             F.col("item_seq_number").cast("double").alias("seq"),
             F.coalesce(F.length("title"), F.lit(0)).cast("double").alias("title_len"),
             F.coalesce(F.length("description"), F.lit(0)).cast("double").alias("description_len"))
-        return ml.assemble(f, dense, "stack_features")
-
-    tr2, te2 = second(train), second(test)
-
-    def fit_trees(rows: DataFrame):
-        return ml.gbt(TARGET, features="stack_features", params=STACK_TREES).fit(rows)
-
-    oof2, _ = ml.out_of_fold(fit_trees, tr2, te2.limit(0), "fold", STACK_FOLDS)
-    truth = train.select("item_id", TARGET)
-    r1 = ml.rmse(oof_tr.join(truth, "item_id"), TARGET, "oof")
-    r2 = ml.rmse(oof2.join(truth, "item_id"), TARGET, "oof")
-    const = truth.agg(F.stddev_pop(TARGET).alias("s")).first()["s"]
-    _report(spark, "ridge_oof_stack", tables, {"first_level_rmse": r1, "second_level_rmse": r2,
-                                               "constant_rmse": const})
-    final = fit_trees(tr2)
-    out = save_table_at(final.transform(te2).select("item_id", clip(F.col("prediction")).alias(TARGET)),
-                        spark, base + "/scores")
+        return materialize(ml.assemble(f, ["oof", "price_f", "seq", "title_len", "description_len"], "stack_features"), spark, "stack-features")
+
+    tr2, te2 = second(train, "train"), second(test, "test")
+    best, curve = _cv_curves([(tr2.where(F.col("fold") != f), tr2.where(F.col("fold") == f)) for f in range(FOLDS)],
+                             "stack_features", STACK_TREES, patience=10)
+    _report(spark, "ridge_oof_stack", tables, {
+        "first_level_rmse": ml.rmse(tr2, TARGET, "oof"), "second_level_rmse": statistics.fmean(curve[best - 1]),
+        "constant_rmse": tr2.agg(F.stddev_pop(TARGET)).first()[0], "rounds": best})
+    final = ml.gbt(TARGET, "stack_features", {**STACK_TREES, "maxIter": best}).fit(tr2)
+    out = save_table_at(final.transform(te2).select("item_id", clip(F.col("prediction")).alias(TARGET)), spark, base + "/scores")
     write_submission(out, base + "/submission")
     return out
 
 
 def text_tree_deal_model(spark: SparkSession, tables: str) -> DataFrame:
-    """Boosted trees on one-hot categories, log price, sequence number and title and description
-    TF-IDF (own vocabularies of 500 terms each); hold-out round choice; clipped test scores."""
+    """Boosted trees on one-hot categories, log price, sequence number and the TF-IDF of title, description
+    and joined parameters (own vocabularies, saved); hold-out round choice; clipped test scores.
+
+    Trees can't split on a missing value, so a missing price is the lowest log
+    price and has a flag of its own.
+    """
+    base = model_dir(spark, "text_tree_deal_model", tables)
     cats = ["category_name", "parent_category_name", "region", "user_type", "param_1", "param_2", "param_3"]
-    vecs, names = _text_vectors(spark, tables, {"title": TEXT_TREE_TERMS, "description": TEXT_TREE_TERMS},
-                                cats, "text-tree")
+    vecs = _vectors(spark, tables, *_text_entries(spark, tables, ["title", "description", "params"], cats, save_to=base))
     ads = labelled_and_unlabelled(spark, tables, ["item_id", TARGET, "price", "item_seq_number"])
     data = vecs.join(ads, "item_id").select(
-        "item_id", "source", TARGET, "text",
+        "item_id", "source", TARGET, "text", F.col("price").isNull().cast("double").alias("no_price"),
         F.coalesce(F.log1p("price"), F.lit(-1.0)).alias("log_price"),
         F.col("item_seq_number").cast("double").alias("seq"))
-    data = materialize(ml.assemble(data, ["log_price", "seq", "text"]), spark, "text-tree")
-    train = _holdout(spark, data.where(F.col("source") == "train"))
+    data = materialize(ml.assemble(data, ["no_price", "log_price", "seq", "text"]), spark, "text-tree")
+    train = materialize(_holdout(spark, data.where(F.col("source") == "train")), spark, "text-tree-train")
     test = data.where(F.col("source") == "test")
-    model, best, _ = ml.fit_best_rounds(train, TARGET, "is_valid", params={"maxIter": 80})
+    model, best, _ = ml.fit_gbt(train, TARGET, "is_valid", params={"maxBins": 16})
     valid = train.where("is_valid")
-    base = model_dir(spark, "text_tree_deal_model", tables)
     model.write().overwrite().save(base + "/model")
     _report(spark, "text_tree_deal_model", tables, {
         "holdout_rmse": ml.rmse(model.transform(valid), TARGET),

@@ -2,7 +2,7 @@
 
 A file-source stream reads new Parquet files of ads (test-ad schema); each
 micro-batch is turned into the same features the model was trained on, using
-the saved category codes, and scored. Each batch is written to its own
+the saved category means, and scored. Each batch is written to its own
 ``batch=<id>`` folder with overwrite, so a batch replayed after a failure
 replaces its earlier output instead of duplicating it; the checkpoint records
 which files were consumed.
@@ -25,16 +25,15 @@ def score_arriving_ads(spark: SparkSession, source_dir: str, model_dir: str, out
     """Start a stream that scores every new ads file in ``source_dir`` into ``out_dir``.
 
     ``model_dir`` is a folder written by ``boosted_deal_model`` (``model`` and
-    ``codes``). With ``once`` the stream processes the files present now and
+    ``category_means``). With ``once`` the stream processes the files present now and
     stops (``availableNow``); otherwise it keeps polling.
     """
     model = GBTRegressionModel.load(model_dir.rstrip("/") + "/model")
-    codes = spark.read.parquet(model_dir.rstrip("/") + "/codes")
+    means = spark.read.parquet(model_dir.rstrip("/") + "/category_means")
     stream = spark.readStream.schema(SCHEMAS["test_ads"]).parquet(source_dir)
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        ads = batch.withColumn("source", F.lit("test")).withColumn("deal_probability", F.lit(None).cast("double"))
-        feats, _ = deal_features(ads, codes)
+        feats, _ = deal_features(batch.withColumn("fold", F.lit(None).cast("int")), means)
         (model.transform(feats)
          .select("item_id", clip(F.col("prediction")).alias("deal_probability"))
          .write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch={batch_id}"))
