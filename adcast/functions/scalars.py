@@ -47,11 +47,6 @@ def log_transform(c: Column, kind: str = "log1p") -> Column:
     raise ValueError(f"unknown log kind {kind!r}")
 
 
-def days_between(end: Column, start: Column) -> Column:
-    """Signed whole days from ``start`` to ``end``."""
-    return F.datediff(end, start)
-
-
 def calendar_columns(d: Column) -> dict[str, Column]:
     """Calendar parts of a date in both numbering schemes.
 

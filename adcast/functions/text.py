@@ -75,12 +75,6 @@ def char_class_columns(c: Column) -> dict[str, Column]:
     return out
 
 
-def ascii_count_columns(c: Column) -> dict[str, Column]:
-    """ASCII punctuation, Latin letters and Latin alphanumerics."""
-    return {"n_punct": _count(c, PUNCT), "n_latin": _count(c, "[A-Za-z]"),
-            "n_alnum": _count(c, "[A-Za-z0-9]")}
-
-
 def clean_letters(c: Column) -> Column:
     """Lower-case, non-letters to spaces, whitespace collapsed, trimmed. Idempotent."""
     x = F.regexp_replace(F.lower(c), r"[^\p{L}]", " ")

@@ -9,13 +9,16 @@ that cap, never by the data.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adcast.functions.text import adjacent_ngrams, char_ngrams
+from adcast.operators.groups import broadcast_if_small
+
+#: Word vectors are broadcast up to this many words (100 numbers each: about 80 MB).
+MAX_BROADCAST_WORDS = 100_000
 
 
 def ngram_terms(tokens: Column, ns: Sequence[int]) -> Column:
@@ -111,32 +114,19 @@ def mean_word_vectors(docs: DataFrame, id_col: str, tokens: Column, vectors: Dat
                       word: str = "word", vector: str = "vector") -> DataFrame:
     """(id, vector, n_known): element-wise mean of token vectors, unknown tokens counting as zeros.
 
-    A word listed several times uses the mean of its vectors. Token vectors are
-    summed per document with ``aggregate`` over element positions after the
-    join, then divided by the document's token count.
+    A word listed several times uses the mean of its vectors. Each document joins
+    its distinct tokens with their counts, so a common word costs a document one
+    row, and the sums are taken per vector position.
     """
     table = (vectors.select(word, F.posexplode(vector).alias("i", "v"))
              .groupBy(word, "i").agg(F.avg("v").alias("v"))
              .groupBy(word).agg(F.sort_array(F.collect_list(F.struct("i", "v"))).alias("__iv"))
              .select(word, F.transform("__iv", lambda s: s["v"]).alias("__vec")))
-    toks = docs.select(id_col, F.size(tokens).alias("__ntok"), F.explode_outer(tokens).alias(word))
-    joined = toks.join(table, word, "left")
-    zeros = F.array_repeat(F.lit(0.0), dim)
-    summed = joined.groupBy(id_col).agg(
-        F.first("__ntok").alias("__ntok"),
-        F.count("__vec").cast("int").alias("n_known"),
-        F.aggregate(F.collect_list("__vec"), zeros,
-                    lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b)).alias("__sum"))
-    mean = F.when(F.col("__ntok") > 0,
-                  F.transform("__sum", lambda x: (x / F.col("__ntok")))).otherwise(zeros)
-    return summed.select(id_col, F.transform(mean, lambda x: x.cast("float")).alias("vector"), "n_known")
-
-
-def l2_norm_check(weights: DataFrame, id_col: str) -> DataFrame:
-    """Per document, the sum of squared weights (1 for a normalised document)."""
-    return weights.groupBy(id_col).agg(F.sum(F.col("weight") * F.col("weight")).alias("sq"))
-
-
-def idf_of(df_count: int, n_docs: int, smooth: bool = True) -> float:
-    """The idf formula on plain numbers, for documentation and tests."""
-    return (math.log((1 + n_docs) / (1 + df_count)) if smooth else math.log(n_docs / df_count)) + 1.0
+    sized = docs.select(id_col, tokens.alias("__t")).select(id_col, "__t", F.size("__t").alias("__ntok"))
+    counts = sized.select(id_col, "__ntok", F.explode_outer("__t").alias(word)).groupBy(id_col, "__ntok", word).agg(F.count(word).alias("__n"))
+    joined = counts.join(broadcast_if_small(table, MAX_BROADCAST_WORDS), word, "left")
+    known = F.col("__vec").isNotNull()
+    sums = [F.sum(F.when(known, F.col("__vec")[i] * F.col("__n"))) for i in range(dim)]
+    summed = joined.groupBy(id_col, "__ntok").agg(F.sum(F.when(known, F.col("__n")).otherwise(0)).cast("int").alias("n_known"), F.array(*sums).alias("__sum"))
+    mean = F.transform("__sum", lambda x: F.coalesce(F.try_divide(x, F.col("__ntok")), F.lit(0.0)).cast("float"))
+    return summed.select(id_col, mean.alias("vector"), "n_known")

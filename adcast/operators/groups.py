@@ -119,12 +119,6 @@ def group_counts(df: DataFrame, key_sets: Mapping[str, Sequence[str]],
     return out
 
 
-def group_stats(df: DataFrame, keys: Sequence[str], value: str,
-                stats: Mapping[str, Column]) -> DataFrame:
-    """Per-group aggregate table of named statistic expressions over ``value``."""
-    return df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in stats.items()])
-
-
 def relative_to_group(df: DataFrame, id_col: str, value: str, key_sets: Mapping[str, Sequence[str]],
                       null_keys_group: bool = True) -> DataFrame:
     """Long table (id, key_set, mean, sd, log mean, value / mean) of ``value`` per key set.

@@ -15,23 +15,7 @@ from pyspark.sql import types as T
 
 from adcast.operators.encoding import scalar
 from adcast.operators.groups import broadcast_if_small
-
-
-def project(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = (),
-            rename: Mapping[str, str] | None = None, cast: Mapping[str, str] | None = None) -> DataFrame:
-    """Choose, drop, rename and cast columns in one projection."""
-    out = df.select(*keep) if keep else df
-    out = out.drop(*drop)
-    if cast:
-        out = out.withColumns({c: F.col(c).cast(t) for c, t in cast.items()})
-    if rename:
-        out = out.withColumnsRenamed(dict(rename))
-    return out
-
-
-def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
-    """Rows satisfying a predicate (pushed into the scan where possible)."""
-    return df.where(predicate)
+from adcast.operators.splits import ordered_positions
 
 
 def drop_incomplete(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -61,54 +45,17 @@ def concat_fields(cols: Sequence[str], sep: str = " ", null_as: str = "") -> Col
     return F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit(null_as)) for c in cols])
 
 
-def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Distinct projection on ``cols``."""
-    return df.select(*cols).distinct()
-
-
 def row_slice(df: DataFrame, order: Sequence[str], start: int, n: int) -> DataFrame:
-    """Rows ``start`` .. ``start + n - 1`` in an explicit total order."""
-    return df.orderBy(*order).offset(start).limit(n)
-
-
-def tail_split(df: DataFrame, order: str, n: int) -> Column:
-    """'valid' for the last ``n`` rows by ``order``, else 'train'.
-
-    The boundary key is found with one top-k (the n largest keys), then a filter
-    labels rows; no global window numbers the rows.
-    """
-    boundary = scalar(df.orderBy(F.col(order).desc()).limit(n), F.min(order))
-    return F.when(F.col(order) >= F.lit(boundary), F.lit("valid")).otherwise(F.lit("train"))
-
-
-def sort_rows(df: DataFrame, keys: Sequence[str], ascending: bool = True) -> DataFrame:
-    """Sort by one or more keys with missing values last."""
-    order = [F.col(k).asc_nulls_last() if ascending else F.col(k).desc_nulls_last() for k in keys]
-    return df.orderBy(*order)
-
-
-def merge_profiles(a: DataFrame, b: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Full outer join of two per-key feature tables; a key missing on one side gets nulls there."""
-    return a.join(b, key if isinstance(key, str) else list(key), "full")
+    """Rows ``start`` .. ``start + n - 1`` in an explicit total order, which the result need not be in."""
+    placed = ordered_positions(df, order, df.sparkSession, "row-slice")
+    return placed.where(F.col("position").between(start, start + n - 1)).drop("position")
 
 
-def bind_columns(frames: Sequence[DataFrame], id_col: str) -> DataFrame:
-    """Put one-row-per-id feature blocks side by side by joining on the id (never by position)."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.join(f, id_col, "left")
-    return out
-
-
-def lag_columns(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str], prefix: str = "prev_") -> DataFrame:
-    """Previous row's values within each key in the given order (null for a key's first row).
-
-    The window holds one key's rows; use it for keys whose groups are bounded
-    (an ad's display periods), not for keys that can hold a large share of rows.
-    """
-    from pyspark.sql import Window
-    w = Window.partitionBy(key).orderBy(*order)
-    return df.withColumns({f"{prefix}{c}": F.lag(c).over(w) for c in cols})
+def tail_split(df: DataFrame, order: Sequence[str], n: int) -> DataFrame:
+    """``df`` with ``split``: 'valid' for exactly the last ``n`` rows by ``order``, else 'train'."""
+    placed = ordered_positions(df, order, df.sparkSession, "tail-split")
+    first = placed.count() - n
+    return placed.withColumn("split", F.when(F.col("position") >= first, "valid").otherwise("train")).drop("position")
 
 
 def lookup_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adcast.functions.scalars import bucketize_right_closed, equal_width_bin, threshold_class
+from adcast.functions.scalars import bucketize_right_closed, threshold_class
 from adcast.operators import profile as prof
 from adcast.operators.groups import broadcast_if_small
 from adcast.operators.splits import time_split as time_split_label

@@ -97,11 +97,6 @@ def union_tagged(parts: dict[str, DataFrame], source_col: str = "source") -> Dat
     return out
 
 
-def split_tagged(df: DataFrame, tag: str, source_col: str = "source") -> DataFrame:
-    """Rows of one source of a tagged union."""
-    return df.where(F.col(source_col) == tag)
-
-
 def labelled_and_unlabelled(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
     """Train and test ads as one table tagged 'train' / 'test' (the usual feature scope)."""
     train = read_table(spark, base_dir, "train_ads")

@@ -30,8 +30,8 @@ def test_fill_mean_and_drop_incomplete(spark):
 
 def test_slices(spark):
     df = spark.range(100).withColumnRenamed("id", "k")
-    assert [r.k for r in tb.row_slice(df, ["k"], 10, 3).collect()] == [10, 11, 12]
-    labels = df.withColumn("s", tb.tail_split(df, "k", 20)).groupBy("s").count().collect()
+    assert sorted(r.k for r in tb.row_slice(df, ["k"], 10, 3).collect()) == [10, 11, 12]
+    labels = tb.tail_split(df.withColumn("tied", F.col("k") % 7), ["tied", "k"], 20).withColumnRenamed("split", "s").groupBy("s").count().collect()
     assert {r.s: r["count"] for r in labels} == {"train": 80, "valid": 20}
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from adcast.operators.profile import quantile_curve
@@ -65,12 +66,17 @@ def test_saved_model_rescoring_is_exact(spark):
     assert all(0.0 <= v <= 1.0 for v in fitted.values())
 
 
-def test_vocabulary_min_count_keeps_words_within_budget(spark):
-    # Made-up documents: word k appears k times, so counts are 1..40.
-    docs = [[f"w{k}"] * k for k in range(1, 41)]
-    df = spark.createDataFrame([(d,) for d in docs], "tokens array<string>")
-    floor, total = text_models.vocabulary_min_count(df, "tokens", 5, 100)
-    assert (floor, total) == (5, sum(range(1, 41)))
-    cut, _ = text_models.vocabulary_min_count(df, "tokens", 5, 10)
-    kept = sum(1 for k in range(1, 41) if k >= cut)
-    assert cut > 5 and 8 <= kept <= 10
+def test_words_used_alike_get_similar_vectors(spark):
+    # Made-up sentences: "кот" and "пёс" share their neighbours, "рама" has others.
+    rng, rows = random.Random(1), []
+    for _ in range(300):
+        rows.append((["мой", rng.choice(["кот", "пёс"]), rng.choice(["спит", "ест", "играет"]), "дома"],))
+        rows.append((["белая", "рама", rng.choice(["окна", "двери"]), "стоит"],))
+    rows.append((["редкое"],))
+    vectors = text_models.fit_word_vectors(spark.createDataFrame(rows, "tokens array<string>"), "tokens", size=8)
+    v = {r.word: np.array(r.vector) for r in vectors.collect()}
+
+    def cosine(a, b):
+        return v[a] @ v[b] / np.linalg.norm(v[a]) / np.linalg.norm(v[b])
+    assert "редкое" not in v and len(v) == 12
+    assert cosine("кот", "пёс") > 0.9 > cosine("кот", "рама") + 0.3
