@@ -82,7 +82,7 @@ def clean_letters(c: Column) -> Column:
 
 
 def clean_text(c: Column, mode: str = "letters", symbols: str = "") -> Column:
-    """Cleaning modes used across the feature scripts.
+    """Text cleaned in one of several ways.
 
     ``letters``: non-letters become spaces; ``symbols``: delete the listed
     characters; ``latin_cyrillic``: keep Latin, Cyrillic, digits and the dot;

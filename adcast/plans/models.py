@@ -208,7 +208,7 @@ def _cv_curves(folds: list[tuple[DataFrame, DataFrame]], features: str, params:
             return list(pool.map(lambda f: ml.gbt(TARGET, features, {**params, "maxIter": n}).fit(f[0]), folds))
 
     curves: list[list[float]] = []
-    n = max(params.get("maxIter", 0), 2 * patience)
+    n = max(params.get("maxIter", 0), patience + 10)
     while True:
         curves = [[e ** 0.5 for e in m.evaluateEachIteration(held, "squared")] for m, (_, held) in zip(fit(n), folds)]
         means = [statistics.fmean(c) for c in zip(*curves)]
