@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adcast.session import materialize
+
 
 def huber(e: Column, delta: float = 1.0) -> Column:
     """Huber loss of an error: e^2 / 2 inside [-delta, delta], linear outside."""
@@ -28,21 +30,24 @@ def regression_metrics(pairs: DataFrame, by: str, y: str = "y", p: str = "p", de
         F.avg(huber(e, delta)).alias("huber"))
 
 
-def roc_auc(pairs: DataFrame, by: str, label: str = "label", score: str = "p", buckets: int = 64) -> DataFrame:
+def roc_auc(pairs: DataFrame, by: str, label: str = "label", score: str = "p",
+            scores_per_range: int = 200_000) -> DataFrame:
     """Per group: positives, negatives and the tie-aware AUC (rank-sum form).
 
     AUC = P(pos > neg) + P(tie) / 2 needs, for every distinct score, the number
     of negatives with a lower score: a prefix sum over the group's sorted
     scores. Rows are reduced to counts per distinct score, and the prefix sum is
     split in two levels so no group's scores sit in one task: scores are cut
-    into ``buckets`` ranges by approximate quantiles, bucket totals are summed
-    in order (a window over at most ``buckets`` rows per group), and exact ranks
-    are taken inside each (group, bucket). The result is exact whatever the cuts.
+    into ranges of about ``scores_per_range`` distinct scores by approximate
+    quantiles, range totals are summed in order (a window over one row per group
+    and range), and exact ranks are taken inside each (group, range). The result is exact whatever the cuts.
     """
     per_score = pairs.groupBy(by, score).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg"))
+    per_score = materialize(per_score, pairs.sparkSession, "score-counts")
+    buckets = max(64, -(-per_score.count() // scores_per_range))
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = per_score.groupBy(by).agg(F.percentile_approx(score, probs, 10_000).alias("__cuts"))
+    cuts = per_score.groupBy(by).agg(F.percentile_approx(score, probs, max(10_000, 10 * buckets)).alias("__cuts"))
     bucketed = per_score.join(cuts, by).withColumn(
         "__b", F.size(F.filter("__cuts", lambda c: c < F.col(score)))).drop("__cuts")
     totals = bucketed.groupBy(by, "__b").agg(F.sum("neg").alias("__bneg"))

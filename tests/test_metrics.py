@@ -15,7 +15,7 @@ def test_auc_matches_pairwise_count(spark):
         labels = (rng.random(3000) < 1 / (1 + np.exp(-scores))).astype(int)
         rows += [(g, int(l), float(s)) for l, s in zip(labels, scores)]
     df = spark.createDataFrame(rows, "model string, label int, p double")
-    got = {r.model: r.auc for r in roc_auc(df, "model", buckets=16).collect()}
+    got = {r.model: r.auc for r in roc_auc(df, "model", scores_per_range=3).collect()}
     for g in ("m1", "m2"):
         s = np.array([r[2] for r in rows if r[0] == g])
         y = np.array([r[1] for r in rows if r[0] == g])
