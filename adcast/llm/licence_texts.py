@@ -6,6 +6,9 @@ full text or of the notice that it asks to be put on top of files.
 
 from __future__ import annotations
 
+#: Words that tell licences with much the same wording apart, besides numbers: a text without them is another licence.
+TELLING_WORDS = frozenset("advertising affero apache bsd endorse isc later lesser library mit nc nd noncommercial noderivatives sa sharealike".split())
+
 LICENCE_TEXTS: dict[str, list[str]] = {
     "MIT": [
         "Released under the MIT License.",

@@ -1,26 +1,62 @@
-"""Licence findings against a comparison of every line with every template."""
+"""Licence findings against a comparison of every window with every template."""
 
 from __future__ import annotations
 
+from textwrap import wrap
+
 from adcast.llm.licence_texts import LICENCE_TEXTS
-from adcast.llm.licences import Templates, bigrams, document_licences, find_licences
+from adcast.llm.licences import WORD, Templates, bigrams, document_licences, find_licences
 from tests.conftest import tables_dir
 
 
-def dice(a, b):
-    a, b = bigrams(a), bigrams(b)
-    return 2 * len(a & b) / (len(a) + len(b)) if a or b else 0.0
+def best_window(words, template, least):
+    """The largest coefficient of any window with the template's telling words."""
+    found = [0.0]
+    for i in range(len(words)):
+        for j in range(i + 2, min(len(words), i + template.longest + 1) + 1):
+            text = " ".join(words[i:j])
+            shared = {w for pair in bigrams(text) & template.pairs for w in pair}
+            if template.telling <= shared:
+                found.append(2 * len(bigrams(text) & template.pairs) / (len(bigrams(text)) + len(template.pairs)))
+    return max(found) if max(found) >= least else None
 
 
 def test_size_bounds_lose_nothing():
-    texts = [t for options in LICENCE_TEXTS.values() for t in options]
+    texts = [t for options in LICENCE_TEXTS.values() for t in options if len(t) < 100]
     variants = [t[:len(t) * k // 10] for t in texts for k in range(1, 11)] + [a + " " + b for a, b in zip(texts, texts[1:])]
     for least in (0.5, 0.8, 1.0):
-        templates = Templates(LICENCE_TEXTS, least)
-        for text in variants:
-            best = max(dice(text, t) for t in texts)
-            found = templates.best(text)
-            assert (found[0] if found else None) == (best if best >= least else None)
+        templates = Templates({"x": texts}, least)
+        for n, text in enumerate(variants):
+            words = WORD.findall(f"so it is {text} under the sun".lower())
+            pairs = list(zip(words, words[1:]))
+            for k in (n % len(texts), n // 10 % len(texts)):
+                rare = [i for i, pair in enumerate(pairs) if k in templates.rare.get(pair, ())]
+                found = templates.windows(templates.all[k], pairs, rare)
+                assert (found[0].dice if found else None) == best_window(words, templates.all[k], least)
+
+
+def test_every_template_finds_itself():
+    templates = Templates(LICENCE_TEXTS, 0.8)
+    for licence, options in LICENCE_TEXTS.items():
+        for text in options:
+            for around in ("{}", "An aside. {} And so on.", "One, {}\n\nTwo"):
+                found = list(templates.scan(around.format(text)))
+                assert [(m.licence, m.dice) for m in found] == [(licence, 1.0)], text
+
+
+def test_licences_with_other_words_around(spark):
+    mit = " ".join(LICENCE_TEXTS["MIT"][3:5])
+    gpl = LICENCE_TEXTS["GPL-3.0-or-later"][0]
+    # Source files made up for the test.
+    texts = ["/*\n * Copyright (c) 2020 A. Writer\n *\n * " + "\n * ".join(wrap(mit, 70)) + "\n */\nint main() { return 0; }\n",
+             "# tool.py - does things\n# Copyright 2020 A. Writer\n#\n# " + "\n# ".join(wrap(gpl, 60)) + "\nimport os\n",
+             "We wrote a small tool. Released under the MIT License. It is fast.",
+             "İ: licensed under the MIT License. Licensed under the MIT License.",
+             "Licensed under the Apache License, Version 1.1.", gpl.replace("version 3", "version 9")]
+    rows = find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    assert sorted((r.doc_id, r.licence) for r in rows) == [(0, "MIT"), (0, "MIT"), (1, "GPL-3.0-or-later"), (2, "MIT"), (3, "MIT"), (3, "MIT")]
+    assert {texts[r.doc_id][r.start:r.start + r.length].lower() for r in rows if r.doc_id > 1} == {
+        "released under the mit license.", "licensed under the mit license."}
 
 
 def test_odd_rows(spark):
