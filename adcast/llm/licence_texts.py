@@ -9,6 +9,61 @@ from __future__ import annotations
 #: Words that tell licences with much the same wording apart, besides numbers: a text without them is another licence.
 TELLING_WORDS = frozenset("advertising affero apache bsd endorse isc later lesser library mit nc nd noncommercial noderivatives sa sharealike".split())
 
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this "
+    "list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.")
+BSD_ADVERTISING = (
+    "All advertising materials mentioning features or use of this software must display the following acknowledgement: This "
+    "product includes software developed by the organization.")
+BSD_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission.")
+BSD_DISCLAIMER = (
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, "
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, "
+    "EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF "
+    "USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT "
+    "LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED "
+    "OF THE POSSIBILITY OF SUCH DAMAGE.")
+ISC_PERMISSION = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted")
+ISC_PROVISO = "provided that the above copyright notice and this permission notice appear in all copies."
+ISC_DISCLAIMER = (
+    "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL "
+    "IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, "
+    "OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF "
+    "CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.")
+
+
+def gnu_notices(licence: str, version: str) -> tuple[list[str], list[str]]:
+    """The notices of one version of a GNU licence: for this version only, and for it or any later one."""
+    start = (f"This program is free software: you can redistribute it and/or modify it under the terms of the {licence} "
+             "as published by the Free Software Foundation")
+    return [
+        f"This work is licensed under the {licence}, version {version}.",
+        f"{start}; version {version} of the License.",
+        f"{start}, version {version}.",
+        "This program is free software; you can redistribute it and/or modify it under the terms and conditions of the "
+        f"{licence}, version {version}, as published by the Free Software Foundation.",
+    ], [
+        f"{start}, either version {version} of the License, or (at your option) any later version.",
+        f"This work is licensed under the {licence}, version {version} or later.",
+    ]
+
+
+GNU_LICENCES = [
+    ("GPL-1.0", "GNU General Public License", "1"),
+    ("GPL-2.0", "GNU General Public License", "2"),
+    ("GPL-3.0", "GNU General Public License", "3"),
+    ("LGPL-2.0", "GNU Library General Public License", "2"),
+    ("LGPL-2.1", "GNU Lesser General Public License", "2.1"),
+    ("LGPL-3.0", "GNU Lesser General Public License", "3"),
+    ("AGPL-3.0", "GNU Affero General Public License", "3"),
+]
+
 LICENCE_TEXTS: dict[str, list[str]] = {
     "MIT": [
         "Released under the MIT License.",
@@ -19,20 +74,38 @@ LICENCE_TEXTS: dict[str, list[str]] = {
         "the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
         "permit persons to whom the Software is furnished to do so, subject to the following conditions:",
         "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.",
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE "
+        "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR "
+        "COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR "
+        "OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
     ],
     "ISC": [
         "Licensed under the ISC License.",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        f"{ISC_PERMISSION}, {ISC_PROVISO}",
+        f"{ISC_PERMISSION}, {ISC_PROVISO} {ISC_DISCLAIMER}",
+        ISC_DISCLAIMER,
+    ],
+    "0BSD": [
+        f"{ISC_PERMISSION}. {ISC_DISCLAIMER}",
     ],
     "BSD-2-Clause": [
         "Licensed under the BSD 2-Clause License.",
+        BSD_CONDITIONS,
+        f"{BSD_CONDITIONS} {BSD_DISCLAIMER}",
+        # The other BSD licences have these paragraphs too; by itself, each only shows the terms that all share.
+        BSD_CONDITIONS[:BSD_CONDITIONS.index("Redistributions of")],
+        BSD_DISCLAIMER,
     ],
     "BSD-3-Clause": [
         "Licensed under the BSD 3-Clause License.",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
-        "products derived from this software without specific prior written permission.",
+        BSD_ENDORSEMENT,
+        f"{BSD_CONDITIONS} {BSD_ENDORSEMENT}",
+        f"{BSD_CONDITIONS} {BSD_ENDORSEMENT} {BSD_DISCLAIMER}",
+    ],
+    "BSD-4-Clause": [
+        f"{BSD_CONDITIONS} {BSD_ADVERTISING} {BSD_ENDORSEMENT}",
+        f"{BSD_CONDITIONS} {BSD_ADVERTISING} {BSD_ENDORSEMENT} {BSD_DISCLAIMER}",
     ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
@@ -42,20 +115,6 @@ LICENCE_TEXTS: dict[str, list[str]] = {
         "an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the "
         "specific language governing permissions and limitations under the License.",
     ],
-    "GPL-2.0-only": [
-        "This work is licensed under the GNU General Public License, version 2.",
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation; version 2 of the License.",
-    ],
-    "GPL-3.0-only": [
-        "This work is licensed under the GNU General Public License, version 3.",
-    ],
-    "GPL-3.0-or-later": [
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
-    ],
-    "AGPL-3.0-only": ["This work is licensed under the GNU Affero General Public License, version 3."],
-    "LGPL-3.0-only": ["This work is licensed under the GNU Lesser General Public License, version 3."],
     "MPL-2.0": [
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
         "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
@@ -78,4 +137,14 @@ LICENCE_TEXTS: dict[str, list[str]] = {
         "Licensed under CC BY-ND 4.0.",
         "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
     ],
+    "CC-BY-NC-SA-4.0": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ],
+    "CC-BY-NC-ND-4.0": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ],
 }
+for name, title, number in GNU_LICENCES:
+    LICENCE_TEXTS[f"{name}-only"], LICENCE_TEXTS[f"{name}-or-later"] = gnu_notices(title, number)

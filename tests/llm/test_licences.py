@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from textwrap import wrap
 
+import pytest
+
 from adcast.llm.licence_texts import LICENCE_TEXTS
 from adcast.llm.licences import WORD, Templates, bigrams, document_licences, find_licences
 from tests.conftest import tables_dir
@@ -59,6 +61,63 @@ def test_licences_with_other_words_around(spark):
         "released under the mit license.", "licensed under the mit license."}
 
 
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+THIRD = """
+3. Neither the name of Example Inc. nor the names of its contributors may be
+   used to endorse or promote products derived from this software without
+   specific prior written permission.
+"""
+GNU = """{0} is free software; you can redistribute it and/or
+modify it under the terms of the GNU {1} Public License
+as published by the Free Software Foundation; {2}.
+
+{0} is distributed in the hope that it will be useful."""
+
+
+@pytest.mark.parametrize("text, licence", [
+    (BSD.format(""), "BSD-2-Clause"),
+    (BSD.format(THIRD), "BSD-3-Clause"),
+    (BSD.format("")[:600], "BSD-2-Clause"),
+    *[(GNU.format(what, kind, f"either version {v} of the\nLicense, or {option}any later version"), f"{name}-or-later")
+      for option in ("(at your option) ", "")
+      for what, kind, v, name in [("This program", "General", "1", "GPL-1.0"), ("This program", "General", "2", "GPL-2.0"),
+                                  ("Foo", "General", "3", "GPL-3.0"), ("This library", "Library General", "2", "LGPL-2.0"),
+                                  ("This library", "Lesser General", "2.1", "LGPL-2.1"), ("Foo", "Lesser General", "3", "LGPL-3.0"),
+                                  ("This program", "Affero General", "3", "AGPL-3.0")]],
+    *[(GNU.format("This program", kind, f"version {v}{end}"), f"{name}-only") for end in ("", " of the License", " of the License only")
+      for kind, v, name in [("General", "2", "GPL-2.0"), ("General", "3", "GPL-3.0"), ("Lesser General", "2.1", "LGPL-2.1"),
+                            ("Lesser General", "3", "LGPL-3.0"), ("Affero General", "3", "AGPL-3.0")]],
+])
+def test_standard_wording(text, licence):
+    assert [m.licence for m in Templates(LICENCE_TEXTS, 0.8).scan(f"Copyright 2020 A. Writer\n\n{text}\nmore")] == [licence]
+
+
+def test_whole_texts():
+    scan = Templates(LICENCE_TEXTS, 0.8).scan
+    assert [m.licence for m in scan("\n\n".join(LICENCE_TEXTS["MIT"][-3:]))] == ["MIT"] * 3
+    assert [m.licence for m in scan("\n\n".join([LICENCE_TEXTS["ISC"][1], LICENCE_TEXTS["ISC"][-1]]))] == ["ISC"]
+
+
 def test_odd_rows(spark):
     mit = LICENCE_TEXTS["MIT"][3]
     wrapped = mit.replace(" a copy", "\na  COPY").replace("rights to", "rights\nto")
