@@ -201,7 +201,12 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_unreadable(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, lang and any others) without those that are in no language, such as texts without letters."""
+    """``docs`` (doc_id, text, lang and any others) without those that are in no language, such as texts without letters.
+
+    Where no labelled document teaches a language, every text with a letter stays.
+    """
     trees = fit_trees(docs.where(~held_out(F.col("doc_id"))))
+    if not trees.languages:
+        return docs.where(F.col("text").rlike(LETTER.pattern))
     found = predict(docs.sparkSession, trees)("text")
     return docs.where(found["lang"] != UNKNOWN)

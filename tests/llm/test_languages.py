@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from math import log2
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -70,6 +71,15 @@ def test_unreadable_documents_go(spark):
     assert drop_unreadable(docs.limit(0)).count() == 0
 
 
+def test_readable_documents_stay_without_labels(spark):
+    rows = [(1, "the hat", None), (2, "漢字", None), (3, "12 345 !", None), (4, None, None), (5, "", None), (None, "12\nhen", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in drop_unreadable(docs).collect()} == {1, 2, None}
+    kept_out = next(i for i in range(100) if crc32(str(i).encode()) % 4 == 2)
+    docs = spark.createDataFrame([(kept_out, "the hat", "en"), (kept_out, "1", "en")], docs.schema)
+    assert [r.text for r in drop_unreadable(docs).collect()] == ["the hat"]
+
+
 def test_held_out_accuracy(spark):
     labels = {r.doc_id: r.lang for r in spark.read.parquet(f"{tables_dir('sf0.1')}/documents.parquet").select("doc_id", "lang").collect()}
     rows = document_languages(spark, tables_dir("sf0.1")).collect()

@@ -22,5 +22,11 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert sorted({r.doc_id or 0 for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}) == [0, 1, 6]
 
 
+def test_unlabelled_documents(spark, tmp_path):
+    docs = spark.createDataFrame([(1, PROSE), (2, "something else entirely"), (3, "1234 5678")], "doc_id long, text string")
+    docs.selectExpr("*", "string(null) lang", "'src0' source", "1 n_chars").write.parquet(str(tmp_path / "documents.parquet"))
+    assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {1, 2}
+
+
 def test_odd_tables(spark):
     assert corpus_pipeline.run(spark, tables_dir("odd")).count() > 500
