@@ -11,13 +11,14 @@ worked out beforehand for every sequence that the samples hold.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adcast.llm.common import read_table
@@ -60,21 +61,46 @@ def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     yield pd.DataFrame({"lang": lang, "size": size, "gram": grams, "n": n})
 
 
+def sample_texts(rows: DataFrame, sample_bytes: int) -> DataFrame:
+    """Different texts of each language in ``rows`` (lang, text), in the order of their hashes until they reach ``sample_bytes``.
+
+    A language with any text has at least one. How often a text is repeated makes no difference.
+    """
+    rows = rows.withColumn("place", F.shiftrightunsigned(F.xxhash64("text", F.lit("sample")), 1))
+    bits = F.length(F.bin("place"))
+
+    def up_to(column: Column, last: dict[str, int]) -> DataFrame:
+        return rows.where(column <= F.create_map(*[F.lit(v) for pair in last.items() for v in pair])[F.col("lang")])
+
+    def sizes(texts: DataFrame) -> DataFrame:
+        return texts.groupBy("lang", "place").agg(F.max(F.octet_length("text")).cast("long").alias("bytes"))
+
+    # Each further bit doubles the texts, so the first length that suffices leaves few to be put in order.
+    enough, held = {}, Counter()
+    for r in sorted(sizes(rows).groupBy("lang", bits.alias("bits")).agg(F.sum("bytes").alias("bytes")).collect(), key=lambda r: r.bits):
+        if held[r.lang] < sample_bytes:
+            enough[r.lang] = r.bits
+        held[r.lang] += r.bytes
+    if not enough:
+        return rows.select("lang", "text")
+    before = F.sum("bytes").over(Window.partitionBy("lang").orderBy("place")) - F.col("bytes")
+    taken = sizes(up_to(bits, enough)).withColumn("before", before).where(F.col("before") < sample_bytes)
+    last = {r.lang: r.place for r in taken.groupBy("lang").agg(F.max("place").alias("place")).collect()}
+    return up_to(F.col("place"), last).select("lang", "text").distinct()
+
+
 def fit_trees(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", sample_bytes: int = SAMPLE_BYTES) -> Trees:
-    """Context trees of every language in ``docs``, from a sample of whole texts of about ``sample_bytes`` per language.
+    """Context trees of every language in ``docs``, from a sample of different texts of about ``sample_bytes`` per language.
 
-    Rows without a text or a language teach nothing. Without any other rows
-    there are no languages, and every text is ``und``.
+    Of a text that is longer than the whole sample, the beginning is read. Rows
+    without a text or a language teach nothing. Without any other rows there are
+    no languages, and every text is ``und``.
     """
     rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where("lang is not null and text != ''")
-    sizes = {r.lang: r.bytes for r in rows.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("bytes")).collect()}
-    if not sizes:
-        return Trees([], [])
-    share = F.create_map(*[F.lit(v) for lang, n in sizes.items() for v in (lang, min(1.0, sample_bytes / n))])[F.col("lang")]
-    chance = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 20)) / (1 << 20)
-    counts = (rows.where(chance < share).mapInPandas(_counts, "lang string, size int, gram long, n long")
+    texts = sample_texts(rows, sample_bytes).withColumn("text", F.substring("text", 1, sample_bytes))
+    counts = (texts.mapInPandas(_counts, "lang string, size int, gram long, n long")
               .groupBy("lang", "size", "gram").agg(F.sum("n").alias("n")).toPandas())
-    return _trees(counts)
+    return _trees(counts) if len(counts) else Trees([], [])
 
 
 def _trees(counts: pd.DataFrame) -> Trees:

@@ -9,10 +9,11 @@ from zlib import crc32
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from adcast.llm import languages
 from adcast.llm.languages import (_children, _counts, _trees, code_lengths, document_languages, drop_unreadable, fit_trees,
-                                  predict)
+                                  predict, sample_texts)
 from tests.conftest import tables_dir
 
 TEXTS = [("en", "the cat and the hat"), ("en", "that thin hen"), ("de", "der Hut und die Kätzchen"), ("de", "dünn"), ("xx", "t")]
@@ -63,6 +64,20 @@ def test_odd_rows(spark):
     assert {r.p.lang for r in nothing} == {"und"}
 
 
+def test_every_language_has_a_sample(spark):
+    rows = [("de", f"kurz {i}") for i in range(10)] + [("de", "der lange Text " * 2000), ("en", "the long text " * 2000)]
+    rows += [("fr", f"texte {i:03}") for i in range(500)] + [("fr", "encore")] * 2000
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    for seed in range(4):  # other texts, other hashes
+        texts = docs.withColumn("text", F.concat("text", F.lit(f" {seed}")))
+        found = defaultdict(list)
+        for r in sample_texts(texts, 1000).collect():
+            found[r.lang].append(len(r.text))
+        assert set(found) == {"de", "en", "fr"} and 1000 <= sum(found["fr"]) < 1011 and 1 <= len(found["de"]) <= 11
+        assert fit_trees(texts, sample_bytes=1000).languages == ["de", "en", "fr"]
+    assert sorted(map(tuple, sample_texts(docs, 10**9).collect())) == sorted((lang, t) for lang, t in set(rows))
+
+
 def test_unreadable_documents_go(spark):
     rows = [(i, t, lang, "x") for i, (lang, t) in enumerate(TEXTS * 4)] + [(None, "the", None, None), (99, "123", "en", "x"), (98, None, "en", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score string")
