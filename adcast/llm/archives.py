@@ -204,9 +204,12 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     spark, when = pages.sparkSession, (date or datetime.now(UTC)).strftime("%Y-%m-%dT%H:%M:%SZ")
     html = F.coalesce(F.col(html_col), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), html.alias("html"), F.sha1(html).alias("digest"))
-    large = rows.where(F.octet_length("html") >= LEAST_REVISIT_BYTES)
+    is_large = F.octet_length("html") >= LEAST_REVISIT_BYTES
+    large, small = rows.where(is_large), rows.where(~is_large)
     groups = large.groupBy("digest").agg(F.max("id").alias("stored"), F.count(F.lit(1)).alias("rows")).where("rows > 1")
-    rows = attach_groups(rows, materialize(groups, spark, "equal-pages"), "digest", "rows")
+    # Small contents refer to nothing. They stay out of the join, which would bring all equal ones to one task.
+    rows = (attach_groups(large, materialize(groups, spark, "equal-pages"), "digest", "rows")
+            .unionByName(small.withColumn("stored", F.lit(None).cast(rows.schema["id"].dataType))))
     refers = F.when(F.col("stored").isNotNull() & ~F.col("stored").eqNullSafe(F.col("id")), record_id(F.col("stored")))
 
     @F.pandas_udf(BinaryType())

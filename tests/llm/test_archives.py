@@ -72,6 +72,21 @@ def test_odd_rows(spark, tmp_path):
     assert read_archives(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_small_equal_pages_are_spread_over_files(spark, tmp_path):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        pages = spark.range(0, 400, 1, 4).selectExpr("id page_id", "'http://a.example/' url", "if(id % 2 = 0, null, repeat(string(id), 900)) html")
+        write_archives(pages, str(tmp_path / "archives"))
+        rows = read_archives(spark, str(tmp_path / "archives")).where("payload_bytes = 0").groupBy("archive").count().collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(r["count"] for r in rows) == 200 and max(r["count"] for r in rows) <= 50
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_whole_pages(spark, scale):
     pages = spark.read.parquet(f"{tables_dir(scale)}/pages.parquet").collect()
