@@ -119,12 +119,17 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return ranked.where(F.col("rank") <= k)
 
 
+def usable_vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """(id, vector): one row for each id that has a vector with a direction."""
+    return (rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+            .where("id is not null and vector is not null")
+            .where("forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('inf')) and exists(vector, x -> x != 0)")
+            .groupBy("id").agg(F.min("vector").alias("vector")))
+
+
 def distinct_vectors(rows: DataFrame, id_col: str, vector_col: str, k: int) -> DataFrame:
     """(vector, ids): each different vector with its ``k`` + 1 smallest ids."""
-    one = (rows.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-           .where("id is not null and vector is not null")
-           .where("forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('inf')) and exists(vector, x -> x != 0)")
-           .groupBy("id").agg(F.min("vector").alias("vector")))
+    one = usable_vectors(rows, id_col, vector_col)
     ranked = one.withColumn("n", F.expr("row_number() OVER (PARTITION BY vector ORDER BY id)")).where(F.col("n") <= k + 1)
     return ranked.groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
 
@@ -141,18 +146,18 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_
     """
     spark = rows.sparkSession
     vectors = materialize(distinct_vectors(rows, id_col, vector_col, k), spark, "distinct-vectors")
-    asked = materialize(distinct_vectors(queries, id_col, vector_col, 2 ** 31 - 2).select(F.explode("ids").alias("id"), "vector"), spark, "queries")
+    asked = materialize(usable_vectors(queries, id_col, vector_col), spark, "queries")
     n, n_asked = vectors.count(), asked.count()
     schema = "query_id long, rank int, vec_id long, score double"
     if not n or not n_asked:
         return spark.createDataFrame([], schema)
 
-    def sample(df: DataFrame, size: int, total: int) -> pd.DataFrame:
-        chance = F.pmod(F.xxhash64("vector", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
+    def sample(df: DataFrame, by: str, size: int, total: int) -> pd.DataFrame:
+        chance = F.pmod(F.xxhash64(by, F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
         some = df.where(chance < size / total).toPandas()
         return some if len(some) else df.limit(1).toPandas()
 
-    tree = fit_tree(_directions(sample(vectors.select("vector"), FIT_ROWS, n)["vector"]))
+    tree = fit_tree(_directions(sample(vectors.select("vector"), "vector", FIT_ROWS, n)["vector"]))
     shared = spark.sparkContext.broadcast(tree)
 
     @F.pandas_udf(IntegerType())
@@ -161,7 +166,7 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec_
 
     index = materialize(vectors.withColumn("leaf", leaf_of("vector")), spark, "vector-index")
     sizes = {r.leaf: (r.rows, r.ids) for r in index.groupBy("leaf").agg(F.count(F.lit(1)).alias("rows"), F.sum(F.size("ids")).alias("ids")).collect()}
-    visits = _calibrated_visits(index, sample(asked, CALIBRATION_QUERIES, n_asked), tree, k, recall)
+    visits = _calibrated_visits(index, sample(asked, "id", CALIBRATION_QUERIES, n_asked), tree, k, recall)
 
     @F.pandas_udf(ArrayType(IntegerType()))
     def visited(vector: pd.Series) -> pd.Series:

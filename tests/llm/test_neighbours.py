@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from adcast.llm import neighbours
 from adcast.llm.neighbours import best_leaves, fit_tree, leaves_of, nearest, nearest_embeddings
 from tests.conftest import tables_dir
 
@@ -49,6 +50,15 @@ def test_odd_rows(spark):
     assert nearest(rows.limit(0), rows.limit(0)).count() == 0
 
 
+def test_calibration_takes_a_share_of_equal_queries(spark, monkeypatch):
+    rng, taken = np.random.default_rng(2), []
+    rows = spark.createDataFrame([(i, [1.0, 2.0, 3.0] if i % 2 else rng.normal(size=3).tolist()) for i in range(1000)],
+                                 "vec_id long, embedding array<double>")
+    monkeypatch.setattr(neighbours, "_calibrated_visits", lambda index, queries, *rest: taken.extend(queries["id"]) or 1)
+    assert nearest(rows, rows, k=2).count() == 2000
+    assert 50 < sum(i % 2 for i in taken) < 150
+
+
 @pytest.mark.parametrize("scale", ["sf0.1", "odd"])
 def test_recall(spark, scale):
     rows = spark.read.parquet(f"{tables_dir(scale)}/embeddings.parquet").collect()
