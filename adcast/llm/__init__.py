@@ -12,6 +12,9 @@ Each module holds one operator over DataFrames and a job over a folder of tables
 - ``token_counts``   token counts from distinct pre-tokens
 - ``byte_pairs``     byte-level BPE encoding and decoding by tree reduction
 - ``packing``        token sequences of fixed capacity with little padding
+- ``quality_rules``  rules for bad texts, learned from labelled ones
+- ``conversations``  the cheapest repair of conversations' structure
+- ``divergence``     how the sources of a language differ in their words
 
 Python functions that run on executors are imported there by name, so the
 package must be importable on the executors (``--py-files`` or an installed wheel).

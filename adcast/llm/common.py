@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,3 +48,13 @@ def attach_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Da
     joined = (rows.join(F.broadcast(hot), key, "left").withColumn("__key", spread)
               .join(rest, "__key", "left").withColumn("__found", F.coalesce("__hot", "__rest")))
     return joined.select(*rows.columns, *[F.col("__found")[v].alias(v) for v in values])
+
+
+def word_blocks(data: bytes, size: int = 1 << 20) -> Iterator[list[bytes]]:
+    """The words of ``data``, which only spaces separate, in lists from about ``size`` bytes each."""
+    start = 0
+    while start < len(data):
+        end = data.find(b" ", start + size)
+        end = len(data) if end < 0 else end
+        yield data[start:end].split()
+        start = end
