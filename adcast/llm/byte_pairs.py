@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adcast.llm.common import read_table
-from adcast.llm.vocabularies import rank_file, vocabulary_path
+from adcast.llm.vocabularies import encode_text, rank_file, vocabulary_path
 
 LEAF_CHARS = 1024
 LEAF_TOKENS = 4096
@@ -77,14 +77,14 @@ def encode_tree(text: str, encoding: tiktoken.Encoding, leaf: int = LEAF_CHARS)
 
     def encode(start: int, end: int) -> list[int]:
         if end - start <= leaf:
-            return encoding.encode_ordinary(text[start:end])
+            return encode_text(text[start:end], encoding)
         seam = (start + end) // 2
         left, right = encode(start, seam), encode(seam, end)
         low, high = _window(text, start, seam, end)
         if low < high:
             kept = len(left) - _covering(left, len(text[low:seam].encode()), sizes, -1)
             gone = _covering(right, len(text[seam:high].encode()), sizes, 1)
-            left[kept:] = encoding.encode_ordinary(text[low:high])
+            left[kept:] = encode_text(text[low:high], encoding)
             right = right[gone:]
         left += right
         return left

@@ -226,13 +226,15 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
 
 
-def drop_unreadable(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, lang and any others) without those that are in no language, such as texts without letters.
+def keep_languages(docs: DataFrame, wanted: list[str] | None = None) -> DataFrame:
+    """``docs`` (doc_id, text, lang and any others) in one of the ``wanted`` languages, by default in any; ``lang`` is the one found.
 
-    Where no labelled document teaches a language, every text with a letter stays.
+    Texts that are null or have no letter are in no language. Where no labelled
+    document teaches a language, every text with a letter stays as it is.
     """
     trees = fit_trees(docs.where(~held_out(F.col("doc_id"))))
     if not trees.languages:
         return docs.where(F.col("text").rlike(LETTER.pattern))
-    found = predict(docs.sparkSession, trees)("text")
-    return docs.where(found["lang"] != UNKNOWN)
+    # A function that may change its mind is not run again for the filter.
+    found = docs.withColumn("lang", predict(docs.sparkSession, trees).asNondeterministic()("text")["lang"])
+    return found.where(F.col("lang").isin(wanted) if wanted is not None else F.col("lang") != UNKNOWN)

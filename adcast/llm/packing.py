@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adcast.llm.common import read_table
-from adcast.llm.vocabularies import json_file, vocabulary_path
+from adcast.llm.vocabularies import encode_text, json_file, vocabulary_path
 
 CAPACITY = 2048
 #: Tokens that a task gathers before it packs them.
@@ -34,7 +34,7 @@ WINDOW_TOKENS = 4_000_000
 class Piece(NamedTuple):
     """A run of one document's tokens."""
 
-    id: object
+    own: tuple  # the document's id and what else its pieces carry
     start: int
     doc_tokens: int
     ids: np.ndarray
@@ -92,17 +92,17 @@ def pack_window(pieces: list[Piece], capacity: int) -> Iterator[list[Piece]]:
                 counts[n] = len(by_length[n])
 
 
-def _pack(path: str, capacity: int, end_id: int, window: int):
+def _pack(path: str, capacity: int, end_id: int, window: int, columns: list[str]):
     def sequences(batches: Iterator[pd.DataFrame]) -> Iterator[list[Piece]]:
         encoding, waiting, held = json_file(path), [], 0
         for batch in batches:
-            for doc_id, text in zip(batch["id"], batch["text"]):
-                ids = np.array([*encoding.encode(text, allowed_special="all"), end_id], "<u4")
+            for text, *own in batch.itertuples(index=False, name=None):
+                ids = np.array([*encode_text(text, encoding, added=True), end_id], "<u4")
                 whole = len(ids) - len(ids) % capacity
                 for start in range(0, whole, capacity):
-                    yield [Piece(doc_id, start, len(ids), ids[start:start + capacity])]
+                    yield [Piece(own, start, len(ids), ids[start:start + capacity])]
                 if whole < len(ids):
-                    waiting.append(Piece(doc_id, whole, len(ids), ids[whole:]))
+                    waiting.append(Piece(own, whole, len(ids), ids[whole:]))
                     held += len(ids) - whole
                 if held >= window:
                     *full, last = pack_window(waiting, capacity)
@@ -115,22 +115,22 @@ def _pack(path: str, capacity: int, end_id: int, window: int):
         for number, pieces in enumerate(sequences(batches)):
             offset = 0
             for p in pieces:
-                rows.append((p.id, p.start, len(p.ids), p.doc_tokens, first + number, offset, p.ids.tobytes()))
+                rows.append((*p.own, p.start, len(p.ids), p.doc_tokens, first + number, offset, p.ids.tobytes()))
                 offset += len(p.ids)
             if len(rows) >= 10_000:
-                yield pd.DataFrame(rows, columns=COLUMNS)
+                yield pd.DataFrame(rows, columns=columns)
                 rows = []
         if rows:
-            yield pd.DataFrame(rows, columns=COLUMNS)
+            yield pd.DataFrame(rows, columns=columns)
     return run
 
 
-COLUMNS = ["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
+PIECE = {"start": "long", "length": "long", "doc_tokens": "long", "sequence_id": "long", "offset": "long", "ids": "binary"}
 
 
 def pack_documents(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text",
-                   capacity: int = CAPACITY, end_id: int = 1, window: int = WINDOW_TOKENS) -> DataFrame:
-    """One row per piece: (id, start, length, doc_tokens, sequence_id, offset, ids).
+                   capacity: int = CAPACITY, end_id: int = 1, window: int = WINDOW_TOKENS, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per piece: (id, start, length, doc_tokens, sequence_id, offset, ids), then the columns to ``carry``.
 
     A document is its text's token ids followed by ``end_id``; a null text counts
     as empty, so every row of ``docs`` has at least one token. ``ids`` holds the
@@ -138,11 +138,13 @@ def pack_documents(docs: DataFrame, path: str, id_col: str = "doc_id", text_col:
     sequence follow each other from ``offset`` 0 without gaps. Ids may be null or
     repeat: their rows are packed one by one. Other columns are ignored.
     """
-    # As text, an id passes through pandas unchanged even where some ids are null.
-    rows = docs.select(F.col(id_col).cast("string").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    packed = rows.mapInPandas(_pack(path, capacity, end_id, window),
-                              "id string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
-    return packed.select(F.col("id").cast(docs.schema[id_col].dataType).alias(id_col), *COLUMNS[1:])
+    # As text, values pass through pandas unchanged even where some are null.
+    own = {f"own{i}": name for i, name in enumerate((id_col, *carry))}
+    rows = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"), *[F.col(c).cast("string").alias(n) for n, c in own.items()])
+    packed = rows.mapInPandas(_pack(path, capacity, end_id, window, [*own, *PIECE]),
+                              ", ".join(f"{n} {t}" for n, t in {**dict.fromkeys(own, "string"), **PIECE}.items()))
+    first, *others = [F.col(n).cast(docs.schema[c].dataType).alias(c) for n, c in own.items()]
+    return packed.select(first, *PIECE, *others)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:

@@ -194,7 +194,9 @@ def fit_rules(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_c
     """
     chosen = (labels.select(F.col(id_col).alias("id"), F.col(quality_col).alias("quality")).dropna()
               .withColumn("order", F.xxhash64("id")).orderBy("order", "id", "quality").limit(fit_texts))
-    rows = (docs.select(F.col(id_col).alias("id"), counts_of(F.col(text_col)).alias("counts")).join(chosen, "id")
+    # A function that may change its mind is not run again for the filter.
+    counts = counts_of.asNondeterministic()(F.col(text_col))
+    rows = (docs.select(F.col(id_col).alias("id"), counts.alias("counts")).join(chosen, "id")
             .select("order", "id", "quality", "counts.*").where(~base_failed())
             .select("order", "id", "quality", *[_share(*of).alias(name) for name, of in SHARES.items()]))
     # At most one small row per chosen text.

@@ -7,11 +7,15 @@ import json
 import os
 from functools import lru_cache
 
+import regex
 import tiktoken
 
 #: The split pattern that belongs to the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space that the encodings' own splitter gives up on when it is long. The split pattern makes one piece of it.
+LONG_BLANK = regex.compile(r"\s{4096,}(?!\S)")
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
     """Path of a vocabulary file in ``folder``, by default the folder that TOKENIZER_DIR names."""
@@ -53,3 +57,15 @@ def json_file(path: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
         raise ValueError(f"{path} is not a plain byte-level BPE whose ids follow its merges")
     ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in added}
     return tiktoken.Encoding(os.path.basename(path), pat_str=pattern, mergeable_ranks=ranks, special_tokens=added)
+
+
+def encode_text(text: str, encoding: tiktoken.Encoding, added: bool = False) -> list[int]:
+    """Token ids of the whole ``text``, however long its white space; with ``added`` tokens where they stand in it."""
+    def encode(part: str) -> list[int]:
+        return encoding.encode(part, allowed_special="all" if added else set(), disallowed_special=())
+
+    ids, start = [], 0
+    for blank in LONG_BLANK.finditer(text):
+        ids += encode(text[start:blank.start()]) + encoding._encode_single_piece(blank.group())
+        start = blank.end()
+    return ids + encode(text[start:])

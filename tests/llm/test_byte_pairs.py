@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from adcast.llm.byte_pairs import decode_documents, decode_tree, encode_documents, encode_tree, encoded_documents
-from adcast.llm.vocabularies import rank_file, vocabulary_path
+from adcast.llm.vocabularies import encode_text, rank_file, vocabulary_path
 from tests.conftest import tables_dir
 
 PATH = vocabulary_path("byte_bpe_50k.tiktoken")
@@ -30,6 +30,20 @@ def test_long_runs_without_breaks():
         assert encode_tree(text, encoding) == encoding.encode_ordinary(text)
 
 
+def test_very_long_white_space():
+    """The library's splitter fails on it, so the expected ids come from its single pieces."""
+    encoding = rank_file(PATH)
+    for blank in (" ", "\n", "\t", "\u00a0", " \n"):
+        run = blank * (1_000_000 // len(blank))
+        piece, last = run[:-1], run[-1]
+        for text, ids in ((f"a{run}b", [*encoding.encode("a"), *encoding._encode_single_piece(piece), *encoding.encode(f"{last}b")]),
+                          (run, encoding._encode_single_piece(run))):
+            assert encode_tree(text, encoding) == ids
+            assert decode_tree(ids, encoding) == text.encode()
+    text = f"x{' ' * 5000}y{chr(10) * 4097}z {' ' * 4095}"
+    assert encode_text(text, encoding) == encoding.encode_ordinary(text)
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None, "x"), (1, "", "y"), (None, "a b" * 3000, None), (2, "<|endoftext|>", "z")],
                                  "doc_id long, text string, token_ids string")

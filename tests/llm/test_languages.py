@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adcast.llm import languages
-from adcast.llm.languages import (_children, _counts, _trees, code_lengths, document_languages, drop_unreadable, fit_trees,
+from adcast.llm.languages import (_children, _counts, _trees, code_lengths, document_languages, keep_languages, fit_trees,
                                   predict, sample_texts)
 from tests.conftest import tables_dir
 
@@ -81,18 +81,20 @@ def test_every_language_has_a_sample(spark):
 def test_unreadable_documents_go(spark):
     rows = [(i, t, lang, "x") for i, (lang, t) in enumerate(TEXTS * 4)] + [(None, "the", None, None), (99, "123", "en", "x"), (98, None, "en", "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score string")
-    kept = drop_unreadable(docs)
+    kept = keep_languages(docs)
     assert kept.columns == docs.columns and kept.count() == len(rows) - 2
-    assert drop_unreadable(docs.limit(0)).count() == 0
+    english = keep_languages(docs, ["en"])
+    assert 0 < english.count() < kept.count() and {r.lang for r in english.collect()} == {"en"}
+    assert keep_languages(docs.limit(0)).count() == 0
 
 
 def test_readable_documents_stay_without_labels(spark):
     rows = [(1, "the hat", None), (2, "漢字", None), (3, "12 345 !", None), (4, None, None), (5, "", None), (None, "12\nhen", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
-    assert {r.doc_id for r in drop_unreadable(docs).collect()} == {1, 2, None}
+    assert {r.doc_id for r in keep_languages(docs).collect()} == {1, 2, None}
     kept_out = next(i for i in range(100) if crc32(str(i).encode()) % 4 == 2)
     docs = spark.createDataFrame([(kept_out, "the hat", "en"), (kept_out, "1", "en")], docs.schema)
-    assert [r.text for r in drop_unreadable(docs).collect()] == ["the hat"]
+    assert [r.text for r in keep_languages(docs).collect()] == ["the hat"]
 
 
 def test_held_out_accuracy(spark):

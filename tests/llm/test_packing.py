@@ -34,7 +34,7 @@ def test_window_is_full_but_for_the_last(lengths):
     pieces = [Piece(i, 0, n, np.arange(n)) for i, n in enumerate(lengths)]
     sequences = list(pack_window(pieces, 16))
     assert all(sum(len(p.ids) for p in s) == 16 for s in sequences[:-1])
-    tokens = sorted((p.id, int(t)) for s in sequences for p in s for t in p.ids)
+    tokens = sorted((p.own, int(t)) for s in sequences for p in s for t in p.ids)
     assert tokens == [(i, t) for i, n in enumerate(lengths) for t in range(n)]
     assert all(p.ids[0] == p.start for s in sequences for p in s)
 
@@ -62,10 +62,12 @@ def check(rows, texts, capacity):
 @pytest.mark.parametrize("window", [50, 100_000])
 def test_odd_rows(spark, window):
     texts = [(1, None), (2, ""), (None, "no id <|endoftext|> x"), (3, "long text " * 5000), *[(4, "copy of a text")] * 300,
-             (2 ** 60 + 1, "large id")]
-    docs = spark.createDataFrame([(i, t, "x", 0) for i, t in texts], "doc_id long, text string, ids string, start int").coalesce(1)
+             (2 ** 60 + 1, "large id"), *[(5 + i, f"a{blank * 1_000_000}b{blank * 5000}") for i, blank in enumerate(" \n\t")]]
+    docs = spark.createDataFrame([(i, t, f"x{i}", 0) for i, t in texts], "doc_id long, text string, ids string, start int").coalesce(1)
     filled = check(pack_documents(docs, PATH, capacity=64, window=window).collect(), texts, 64)
     assert sum(n < 64 for n in filled) <= 1
+    carried = pack_documents(docs.withColumnRenamed("ids", "note"), PATH, carry=("note",)).collect()
+    assert all(r.note == f"x{r.doc_id}" for r in carried)
     assert pack_documents(docs.limit(0), PATH).count() == 0
 
 

@@ -22,6 +22,23 @@ def test_each_stage_takes_effect(spark, tmp_path):
     assert sorted({r.doc_id or 0 for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}) == [0, 1, 6]
 
 
+def test_pieces_carry_the_language_found(spark, tmp_path):
+    """Texts in two languages; a label that is missing or wrong is put right by what the text says."""
+    german = "der schnelle braune Fuchs springt über den faulen Hund und die anderen Hunde schlafen in der warmen Sonne " * 9
+    # The last three ids are held out from learning.
+    rows = [(1, PROSE, "en"), (4, german, "de"), (5, f"tomorrow {PROSE}"[:400], None), (7, f"morgen {german}"[:300], None), (15, german[50:700], "en")]
+    docs = spark.createDataFrame([(*r, "src0", 1) for r in rows], "doc_id long, text string, lang string, source string, n_chars int")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = {r.doc_id: r.lang for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert found == {1: "en", 4: "de", 5: "en", 7: "de", 15: "de"}
+
+
+def test_no_documents(spark, tmp_path):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars int")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
 def test_unlabelled_documents(spark, tmp_path):
     docs = spark.createDataFrame([(1, PROSE), (2, "something else entirely"), (3, "1234 5678")], "doc_id long, text string")
     docs.selectExpr("*", "string(null) lang", "'src0' source", "1 n_chars").write.parquet(str(tmp_path / "documents.parquet"))
