@@ -15,8 +15,8 @@ from adcast.session import materialize
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language; texts without letters go."""
-    return languages.drop_unreadable(docs)
+    """Documents in a language, with the one found; texts without letters go."""
+    return languages.keep_languages(docs)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -30,8 +30,8 @@ def keep_one_version(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences, with its token ids."""
-    return packing.pack_documents(docs, vocabulary_path("byte_bpe_50k.json"))
+    """Where each piece of each document lies in the training sequences, with its token ids and language."""
+    return packing.pack_documents(docs, vocabulary_path("byte_bpe_50k.json"), carry=("lang",))
 
 
 STAGES = [
@@ -43,7 +43,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stages over the folder's ``documents``."""
+    """All stages over the folder's ``documents``: one row per packed piece.
+
+    Null, empty and unreadable texts go in the first stage; rows without an id
+    are documents like any other; an empty table gives no rows.
+    """
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, tables_dir), spark, name.replace(" ", "-"))
