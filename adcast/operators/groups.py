@@ -63,25 +63,9 @@ def _key_array(keys: Sequence[str], null_keys_group: bool = False) -> Column:
     return F.when(present, F.array(*[F.col(k).cast("string") for k in keys]))
 
 
-def key_set_stats(df: DataFrame, key_sets: Mapping[str, Sequence[str]], aggs: Sequence[Column],
-                  carry: Sequence[str], null_keys_group: bool = False,
-                  max_broadcast_rows: int = 200_000) -> DataFrame:
-    """Aggregates of every key set in one pass, one output row per (input row, key set).
-
-    ``groupingSets`` expands each row once per key set ahead of the partial
-    aggregate, so the table is scanned and shuffled once whatever the number
-    of key sets; ``grouping_id`` tells the sets apart. The per-group table has
-    one row per distinct key, not per input row, and is joined back once on
-    (key set, key values) after each row is exploded into one row per key
-    set. It is written to the shared scratch folder (cutting the lineage) and
-    broadcast only after a row-count check of those files; otherwise the join
-    shuffles and adaptive execution splits a hot key's partition. Rows with a
-    null key in a set find no group there (their aggregate columns are null)
-    unless ``null_keys_group``, where nulls form a group of their own.
-
-    Returns the ``carry`` columns, ``key_set`` and the aggregate columns.
-    """
-    key_sets = {name: list(keys) for name, keys in key_sets.items()}
+def _set_table(df: DataFrame, key_sets: Mapping[str, Sequence[str]], aggs: Sequence[Column],
+               null_keys_group: bool) -> tuple[DataFrame, list[str]]:
+    """((key_set, __key, aggregates), names of the aggregates) of every key set from one scan and one shuffle, as a written table."""
     cols = list(dict.fromkeys(k for keys in key_sets.values() for k in keys))
     if len({tuple(sorted(keys)) for keys in key_sets.values()}) != len(key_sets):
         raise ValueError("key sets must differ")
@@ -100,11 +84,49 @@ def key_set_stats(df: DataFrame, key_sets: Mapping[str, Sequence[str]], aggs: Se
         key_expr = F.when(hit, key) if key_expr is None else key_expr.when(hit, key)
     table = grouped.select(name_expr.alias("key_set"), key_expr.alias("__key"),
                            *[F.col(f"`{c}`") for c in agg_names]).where(F.col("__key").isNotNull())
+    # Written once, so later size checks read files instead of re-running the aggregate.
+    return materialize(table, df.sparkSession, "key-set-stats"), agg_names
+
+
+def attach_key_sets(df: DataFrame, key_sets: Mapping[str, Sequence[str]], aggs: Sequence[Column], null_keys_group: bool = False,
+                    max_broadcast_rows: int = 200_000) -> DataFrame:
+    """``df`` with one struct column of aggregates per key set, named ``by_`` and its name; still one row per row.
+
+    All aggregates come from one scan. Each key set with few enough groups is
+    broadcast, so only the others shuffle the rows. Rows with a null key have a
+    null struct unless ``null_keys_group``.
+    """
+    table, names = _set_table(df, key_sets, aggs, null_keys_group)
+    sizes = dict(table.groupBy("key_set").count().collect())
+    for name, keys in key_sets.items():
+        part = table.where(F.col("key_set") == name).select("__key", F.struct(*[F.col(f"`{c}`") for c in names]).alias(f"by_{name}"))
+        part = F.broadcast(part) if sizes.get(name, 0) <= max_broadcast_rows else part
+        df = df.withColumn("__key", _key_array(keys, null_keys_group)).join(part, "__key", "left").drop("__key")
+    return df
+
+
+def key_set_stats(df: DataFrame, key_sets: Mapping[str, Sequence[str]], aggs: Sequence[Column],
+                  carry: Sequence[str], null_keys_group: bool = False,
+                  max_broadcast_rows: int = 200_000) -> DataFrame:
+    """Aggregates of every key set in one pass, one output row per (input row, key set).
+
+    ``groupingSets`` expands each row once per key set ahead of the partial
+    aggregate, so the table is scanned and shuffled once whatever the number
+    of key sets; ``grouping_id`` tells the sets apart. The per-group table has
+    one row per distinct key, not per input row, and is joined back once on
+    (key set, key values) after each row is exploded into one row per key
+    set. It is written to the shared scratch folder (cutting the lineage) and
+    broadcast only after a row-count check of those files; otherwise the join
+    shuffles and adaptive execution splits a hot key's partition. Rows with a
+    null key in a set find no group there (their aggregate columns are null)
+    unless ``null_keys_group``, where nulls form a group of their own.
+
+    Returns the ``carry`` columns, ``key_set`` and the aggregate columns.
+    """
+    table, agg_names = _set_table(df, key_sets, aggs, null_keys_group)
     rows = df.select(*carry, F.explode(F.array(*[
         F.struct(F.lit(name).alias("key_set"), _key_array(keys, null_keys_group).alias("__key"))
         for name, keys in key_sets.items()])).alias("__s")).select(*carry, "__s.key_set", "__s.__key")
-    # The per-group table is written once, so the size check reads files instead of re-running the aggregate.
-    table = materialize(table, df.sparkSession, "key-set-stats")
     joined = rows.join(broadcast_if_small(table, max_broadcast_rows), ["key_set", "__key"], "left")
     return joined.select(*carry, "key_set", *[F.col(f"`{c}`") for c in agg_names])
 

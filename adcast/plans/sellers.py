@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adcast.operators.groups import join_back
+from adcast.operators.groups import attach_key_sets, join_back
 from adcast.operators.quantiles import exact_quantiles_by
 from adcast.sources.tables import all_ads, labelled_and_unlabelled
 
@@ -18,14 +18,14 @@ PERCENTILES = [0.1, 0.25, 0.5, 0.75, 0.9]
 def group_relative_levels(spark: SparkSession, tables: str) -> DataFrame:
     """Photo class and running number of each ad against their level among similar ads, with and without the day."""
     ads = labelled_and_unlabelled(spark, tables, ["item_id", "activation_date", *LEVEL_KEYS, *MEASURES])
-    out, rows = ads, []
-    for i, keys in enumerate(KEY_SETS):
-        stats = [f(m).alias(f"{name}_{m}_{i}") for m in MEASURES for name, f in (("mean", F.avg), ("sd", F.stddev_samp))]
-        out = join_back(out, ads.groupBy(*keys).agg(*stats), keys)
+    stats = [f(m).alias(f"{name}_{m}") for m in MEASURES for name, f in (("mean", F.avg), ("sd", F.stddev_samp))]
+    sets = {"+".join(keys): keys for keys in KEY_SETS}
+    out, rows = attach_key_sets(ads, sets, stats, null_keys_group=True), []
+    for name in sets:
         for m in MEASURES:
-            mean = F.col(f"mean_{m}_{i}")
-            rows.append(F.struct(F.lit(m).alias("measure"), F.lit("+".join(keys)).alias("key_set"), mean.alias("mean_value"),
-                                 F.col(f"sd_{m}_{i}").alias("sd_value"), F.when(mean > -1, F.log1p(mean)).alias("log_mean"),
+            mean = F.col(f"`by_{name}`")[f"mean_{m}"]
+            rows.append(F.struct(F.lit(m).alias("measure"), F.lit(name).alias("key_set"), mean.alias("mean_value"),
+                                 F.col(f"`by_{name}`")[f"sd_{m}"].alias("sd_value"), F.when(mean > -1, F.log1p(mean)).alias("log_mean"),
                                  F.try_divide(F.col(m).cast("double"), mean).alias("ratio")))
     return out.select("source", "item_id", F.inline(F.array(*rows)))
 

@@ -52,7 +52,9 @@ def test_beats_the_mean(spark, ads, job):
 def test_ensemble_beats_the_mean(spark, ads):
     assert models.variant_ensemble(spark, ads).count() == 60
     report = {r.metric: r.value for r in models.model_report(spark, "variant_ensemble", ads).collect()}
-    assert len(report) == 5 and report["mean"] <= max(report.values()) < 0.2
+    mean = report.pop("mean")
+    # Averaging scores can't do worse than the variants do on average, unless one is left out or counted twice.
+    assert len(report) == 4 and mean < sum(report.values()) / 4 < 0.2
 
 
 def test_stack_and_cross_validation(spark, ads):
@@ -65,6 +67,31 @@ def test_stack_and_cross_validation(spark, ads):
     assert report["second_level_rmse"] < 1.05 * report["first_level_rmse"] < 0.8 * report["constant_rmse"]
 
 
+def test_poisson_model(spark, ads):
+    from adcast.plans.poisson import poisson_deal_model
+    scores = poisson_deal_model(spark, ads, patience=3).collect()
+    assert len({r.item_id for r in scores}) == len(scores) == 60 and all(0 < r.deal_probability <= 1 for r in scores)
+    base = models.model_dir(spark, "poisson_deal_model", ads)
+    rounds = spark.read.parquet(base + "/rounds").orderBy("round").collect()
+    best = next(r for r in rounds if r.best)
+    assert best.mean_rmse == min(r.mean_rmse for r in rounds) < 0.2 and len(rounds) == best.round + 3
+    gains = spark.read.parquet(base + "/importance").orderBy("gain", ascending=False).limit(5).collect()
+    assert any("city" in r.feature or "category_name" in r.feature for r in gains)
+
+
+@pytest.mark.parametrize("estimator", ["regressor", "classifier"])
+def test_first_trees_are_those_of_a_shorter_run(spark, estimator):
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.regression import GBTRegressor
+
+    from adcast.operators.models import assemble, first_trees
+    rows = assemble(spark.range(300).selectExpr("id % 7 as a", "id % 5 as b", "cast(id % 7 * (id % 5) > 8 as double) as label"), ["a", "b"])
+    new = GBTRegressor if estimator == "regressor" else GBTClassifier
+    long, short = (new(labelCol="label", maxIter=n, maxDepth=2, seed=3).fit(rows) for n in (6, 2))
+    assert ([r.prediction for r in first_trees(long, 2).transform(rows).collect()]
+            == [r.prediction for r in short.transform(rows).collect()])
+
+
 def test_importance_ranks_the_planted_category_first(spark, ads):
     ranks = {r.feature: r.gain_rank for r in models.feature_importance(spark, ads).collect()}
     assert min(ranks["category_name"], ranks["city"]) == 1 and min(ranks["region"], ranks["param_1"]) > 4
@@ -91,5 +118,6 @@ def test_rounds_grow_until_the_error_has_stopped_falling():
     def fit(n):
         fitted.append(n)
         return n
-    model, best, curve = fit_best_rounds(fit, lambda n: [abs(r - 130) for r in range(1, n + 1)], start=40, patience=10)
-    assert (model, best, len(curve), fitted) == (130, 130, 140, [40, 80, 160, 130])
+    model, best, curve = fit_best_rounds(fit, lambda n: [abs(r - 130) for r in range(1, n + 1)], start=40, patience=10,
+                                         keep=lambda longest, n: (longest, n))
+    assert (model, best, len(curve), fitted) == ((160, 130), 130, 140, [40, 80, 160])
