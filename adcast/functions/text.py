@@ -115,6 +115,25 @@ def sentences(c: Column) -> Column:
     return F.filter(cleaned, lambda s: s != "")
 
 
+#: Abbreviations whose dot ends no sentence: units, money, rooms, addresses, people.
+ABBREVIATIONS = ["мм", "см", "м", "км", "мл", "л", "г", "кг", "т", "лит", "р", "руб", "сот", "га", "шт", "ш", "дб", "вт",
+                 "ул", "пр", "д", "кв", "чел", "жен", "муж", "тыс", "др"]
+
+
+def corpus_sentences(c: Column) -> Column:
+    """Sentences of letters a-z and а-я, digits and single spaces, in lower case; empty ones are dropped.
+
+    Dots of decimal numbers, initials ("и. о.", without the space) and
+    abbreviations end no sentence. An abbreviation counts only after a character
+    other than а-я, so never at the start of the text.
+    """
+    x = normalize_text(F.lower(c))
+    x = F.regexp_replace(x, r"(?<=[a-zа-я])\.(?=[a-zа-я]\.)|(?<=[a-zа-я]\.[a-zа-я])\.", "")
+    x = F.regexp_replace(x, rf"(?<=[^а-я])({'|'.join(ABBREVIATIONS)})\.", "$1 ")
+    pieces = F.transform(F.split(x, r"[.!?;\n]", -1), lambda s: F.trim(F.regexp_replace(s, "[^a-zа-я0-9]+", " ")))
+    return F.filter(pieces, lambda s: s != "")
+
+
 def word_tokens(c: Column, min_len: int = 1, stop_words: Sequence[str] | None = None,
                 pattern: str = WORD_TOKEN) -> Column:
     """Lower-cased Unicode word tokens, optionally with a minimum length and stop words removed."""

@@ -7,12 +7,13 @@ them. The jobs return the written table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adcast.operators import periods as ops
 from adcast.operators.groups import join_back
-from adcast.session import save_table
+from adcast.operators.stretches import daily_changes, daily_totals, stretches
+from adcast.session import materialize, save_table
 from adcast.sources.tables import AD_COLUMNS, all_ads, labelled_and_unlabelled, read_table
 
 PROFILE_COLUMNS = ["avg_days_up_user", "avg_times_up_user", "sd_days_up_user", "sd_times_up_user"]
@@ -173,3 +174,65 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY r, activat
 SELECT item_id, source, """ + ", ".join(c for c in _DEDUPE_COLUMNS if c != "item_id") + """
 FROM ranked WHERE rn = 1
 """
+
+
+def daily_live_ads(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day and category: ads and sellers on display, and ads shown for the first time.
+
+    An ad counts in every category that the active ads give it, or under null if
+    they don't know it; overlapping periods count once a day.
+    """
+    shown = stretches(read_table(spark, tables, "ad_periods"), ["item_id"])
+    listings = read_table(spark, tables, "active_ads").select("item_id", "category_name", "user_id", F.lit(True).alias("known")).distinct()
+    runs = materialize(shown.join(listings, "item_id", "left"), spark, "display-runs")
+    items = runs.select("item_id", "category_name", "first_day", "last_day").distinct()
+    sellers = stretches(runs.where("known"), ["category_name", "user_id"], "first_day", "last_day")
+    new = items.groupBy("item_id", "category_name").agg(F.min("first_day").alias("day")).groupBy("category_name", "day").agg(
+        F.count(F.lit(1)).alias("n_new"))
+    days = daily_totals([daily_changes(items, "category_name", "n_live"), daily_changes(sellers, "category_name", "n_sellers"), new],
+                        "category_name", ["n_live", "n_sellers"], ["n_new"])
+    return days.where("n_live > 0").select("day", "category_name", "n_live", "n_sellers", "n_new")
+
+
+DAILY_LIVE_ADS_SQL = """
+WITH shown AS (SELECT DISTINCT item_id, CAST(unnest(generate_series(date_from, date_to, INTERVAL 1 DAY)) AS DATE) AS day
+               FROM ad_periods WHERE date_to >= date_from),
+listed AS (SELECT s.item_id, s.day, a.category_name, a.user_id, s.day = min(s.day) OVER (PARTITION BY s.item_id) AS is_new
+           FROM shown s LEFT JOIN active_ads a USING (item_id))
+SELECT day, category_name, count(DISTINCT item_id) AS n_live, count(DISTINCT user_id) AS n_sellers,
+       count(DISTINCT item_id) FILTER (WHERE is_new) AS n_new
+FROM listed GROUP BY day, category_name
+"""
+
+
+def display_stretches(spark: SparkSession, tables: str) -> DataFrame:
+    """Unbroken stretches of days on which an ad was shown, with the gap before each; saved for later jobs.
+
+    Periods that end before they start, or whose ad is in no ad table, are
+    written to a quarantine with their reasons.
+    """
+    known = all_ads(spark, tables, ["item_id"]).select("item_id", F.lit(True).alias("known")).distinct()
+    periods = read_table(spark, tables, "ad_periods").join(known, "item_id", "left")
+    reasons = F.array_compact(F.array(F.when(F.col("date_to") < F.col("date_from"), "reversed"), F.when(F.col("known").isNull(), "unknown ad")))
+    periods = materialize(periods.withColumn("reasons", reasons).drop("known"), spark, "judged-periods")
+    save_table(periods.where(F.size("reasons") > 0), spark, "period_quarantine", tables)
+    runs = stretches(periods.where(F.size("reasons") == 0), ["item_id"])
+    before = F.lag("last_day").over(Window.partitionBy("item_id").orderBy("first_day"))
+    out = runs.select("item_id", "first_day", "last_day", (F.datediff("last_day", "first_day") + 1).alias("n_days"), "n_periods",
+                      (F.datediff("first_day", before) - 1).alias("gap_before"))
+    return save_table(out, spark, "display_stretches", tables)
+
+
+DISPLAY_STRETCHES_SQL = """
+WITH ok AS (SELECT DISTINCT item_id, date_from, date_to FROM ad_periods
+            WHERE date_to >= date_from AND item_id IN (SELECT item_id FROM train_ads UNION ALL SELECT item_id FROM test_ads
+                                                       UNION ALL SELECT item_id FROM active_ads)),
+days AS (SELECT DISTINCT item_id, CAST(unnest(generate_series(date_from, date_to, INTERVAL 1 DAY)) AS DATE) AS day FROM ok),
+runs AS (SELECT item_id, day, date_diff('day', DATE '2000-01-01', day) - row_number() OVER (PARTITION BY item_id ORDER BY day) AS run FROM days),
+spans AS (SELECT item_id, min(day) AS first_day, max(day) AS last_day FROM runs GROUP BY item_id, run)
+SELECT s.item_id, s.first_day, s.last_day, CAST(date_diff('day', s.first_day, s.last_day) + 1 AS INTEGER) AS n_days, count(*) AS n_periods,
+       CAST(date_diff('day', (SELECT max(p.last_day) FROM spans p WHERE p.item_id = s.item_id AND p.last_day < s.first_day), s.first_day) - 1 AS INTEGER)
+           AS gap_before
+FROM spans s JOIN ok ON ok.item_id = s.item_id AND ok.date_from BETWEEN s.first_day AND s.last_day
+GROUP BY s.item_id, s.first_day, s.last_day
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from adcast.functions.scalars import bucketize_right_closed, threshold_class
 from adcast.operators import profile as prof
+from adcast.operators.drift import category_drift, number_drift
 from adcast.operators.groups import broadcast_if_small
 from adcast.operators.splits import time_split as time_split_label
 from adcast.sources.tables import SCHEMAS, labelled_and_unlabelled, read_table
@@ -377,3 +378,39 @@ def time_split(spark: SparkSession, tables: str) -> DataFrame:
 TIME_SPLIT_SQL = """
 SELECT item_id, CASE WHEN activation_date < DATE '2017-03-25' THEN 'train' ELSE 'valid' END AS split FROM train_ads
 """
+
+DRIFT_CATEGORIES = ["region", "parent_category_name", "category_name", "param_1", "param_2", "param_3", "user_type", "image_top_1"]
+DRIFT_NUMBERS = ["price", "item_seq_number"]
+
+
+def train_test_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Per column, how far the test ads' distribution lies from the train ads', and how many test ads hold unseen values."""
+    ads = labelled_and_unlabelled(spark, tables, [*DRIFT_CATEGORIES, "city", *DRIFT_NUMBERS, "activation_date", "title", "description"])
+    is_new = F.col("source") == "test"
+    categories = {**{c: [F.col(c)] for c in DRIFT_CATEGORIES}, "city": [F.col("region"), F.col("city")], "weekday": [F.weekday("activation_date")]}
+    numbers = {**{c: F.col(c) for c in DRIFT_NUMBERS}, **{f"{c}_length": F.length(c) for c in ("title", "description")}}
+    both = category_drift(ads, is_new, categories).withColumn("kind", F.lit("category")).unionByName(
+        number_drift(ads, is_new, numbers).withColumn("kind", F.lit("number")))
+    return both.select("column_name", "kind", "distance", "unseen_share", "null_share_train", "null_share_test")
+
+
+def _drift_sql() -> str:
+    values = {**{c: c for c in DRIFT_CATEGORIES}, "city": "region || chr(1) || city", "weekday": "dayofweek(activation_date)"}
+    numbers = {**{c: c for c in DRIFT_NUMBERS}, "title_length": "length(title)", "description_length": "length(description)"}
+    category = """SELECT '{name}' AS column_name, 'category' AS kind, sum(abs(a / ta - b / tb)) / 2 AS distance,
+  sum(CASE WHEN a = 0 THEN b / tb ELSE 0 END) AS unseen_share, sum(CASE WHEN v IS NULL THEN a / ta ELSE 0 END) AS null_share_train,
+  sum(CASE WHEN v IS NULL THEN b / tb ELSE 0 END) AS null_share_test
+FROM (SELECT *, sum(a) OVER () AS ta, sum(b) OVER () AS tb FROM (
+        SELECT {value} AS v, count(*) FILTER (WHERE source = 'train') AS a, count(*) FILTER (WHERE source = 'test') AS b FROM ads GROUP BY 1))"""
+    number = """SELECT '{name}', 'number', max(CASE WHEN v IS NOT NULL THEN abs(ca / na - cb / nb) END), NULL, max(xa / ta), max(xb / tb)
+FROM (SELECT v, sum(a) OVER (ORDER BY v NULLS LAST) AS ca, sum(b) OVER (ORDER BY v NULLS LAST) AS cb, sum(a) OVER () AS ta, sum(b) OVER () AS tb,
+             sum(CASE WHEN v IS NOT NULL THEN a END) OVER () AS na, sum(CASE WHEN v IS NOT NULL THEN b END) OVER () AS nb,
+             coalesce(sum(CASE WHEN v IS NULL THEN a END) OVER (), 0) AS xa, coalesce(sum(CASE WHEN v IS NULL THEN b END) OVER (), 0) AS xb
+      FROM (SELECT {value} AS v, count(*) FILTER (WHERE source = 'train') AS a, count(*) FILTER (WHERE source = 'test') AS b FROM ads GROUP BY 1))"""
+    columns = ", ".join([*DRIFT_CATEGORIES, "city", *DRIFT_NUMBERS, "activation_date", "title", "description"])
+    parts = [category.format(name=n, value=v) for n, v in values.items()] + [number.format(name=n, value=v) for n, v in numbers.items()]
+    return (f"WITH ads AS (SELECT 'train' AS source, {columns} FROM train_ads UNION ALL SELECT 'test', {columns} FROM test_ads)\n"
+            + "\nUNION ALL\n".join(parts))
+
+
+TRAIN_TEST_DRIFT_SQL = _drift_sql()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adcast.operators.groups import attach_key_sets, join_back
 from adcast.operators.quantiles import exact_quantiles_by
+from adcast.session import materialize
 from adcast.sources.tables import all_ads, labelled_and_unlabelled
 
 LEVEL_KEYS = ["category_name", "parent_category_name", "region", "param_1", "param_2"]
@@ -96,3 +97,66 @@ SELECT s.*, CAST((SELECT max(d) FROM ads) - last_day AS INTEGER) AS recency, (la
        mean_price, c.category_name AS top_category
 FROM s LEFT JOIN p ON s.user_id IS NOT DISTINCT FROM p.u LEFT JOIN c ON s.user_id IS NOT DISTINCT FROM c.u AND c.r = 1
 """
+
+
+def seller_lag_features(spark: SparkSession, tables: str) -> DataFrame:
+    """For each train and test ad: how many other ads its seller listed before in the category, when the last, and the change in price.
+
+    A seller's days are summed up first: the look-up of the last earlier day runs
+    over days, not ads. An ad id that was itself listed before is left out of
+    its own history.
+    """
+    seller = ["user_id", "category_name"]
+    every = all_ads(spark, tables, ["item_id", *seller, "activation_date", "price"]).withColumnRenamed("activation_date", "day")
+    # Sums of exact decimals, so that taking an ad's own prices out again leaves no rounding error.
+    price = F.col("price").cast("decimal(28,6)")
+    own = (every.select(*seller, "item_id", "day", price.alias("price")).distinct()
+           .groupBy(*seller, "item_id", "day").agg(F.sum("price").alias("sum"), F.count("price").alias("n")))
+    own = materialize(own, spark, "seller-item-days")
+    first = own.groupBy(*seller, "item_id").agg(F.min("day").alias("first_day"))
+
+    # One row per seller, category and calendar day.
+    order = Window.partitionBy(*seller).orderBy("day")
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    starts = first.groupBy(*seller, F.col("first_day").alias("day")).agg(F.count(F.lit(1)).alias("new_items"))
+    days = own.groupBy(*seller, "day").agg(F.sum("sum").alias("sum"), F.sum("n").alias("n"), F.min("item_id").alias("low"), F.max("item_id").alias("high"))
+    days = (days.join(starts, [*seller, "day"], "left")
+            .withColumn("n_earlier", F.coalesce(F.sum("new_items").over(earlier), F.lit(0)))
+            .withColumn("sole", F.when(F.col("low") == F.col("high"), F.col("low")))
+            .withColumn("here", F.struct("day", "sum", "n"))
+            .withColumns({"last": F.lag("here").over(order), "last_sole": F.lag("sole").over(order)}))
+    # Where an ad alone fills the day before, its history goes on before the run of such days.
+    changed = F.col("sole").isNull() | ~F.col("sole").eqNullSafe(F.col("last_sole"))
+    days = days.withColumn("before_run", F.last(F.when(changed, F.struct("last")), ignorenulls=True).over(order))
+    days = days.select(*seller, "day", "n_earlier", "last", "last_sole", F.lag("before_run").over(order)["last"].alias("before_last"))
+
+    ads = labelled_and_unlabelled(spark, tables, ["item_id", *seller, "activation_date", "price"]).withColumnRenamed("activation_date", "day")
+    found = join_back(join_back(ads, materialize(days, spark, "seller-days"), [*seller, "day"]), first, [*seller, "item_id"])
+    found = found.withColumn("last", F.when(F.col("last_sole") == F.col("item_id"), F.col("before_last")).otherwise(F.col("last")))
+    found = found.withColumn("previous_day", F.col("last.day"))
+    mine = own.select(*seller, "item_id", F.col("day").alias("previous_day"), F.col("sum").alias("own_sum"), F.col("n").alias("own_n"))
+    found = found.join(mine, [*seller, "item_id", "previous_day"], "left")
+    n = F.col("last.n") - F.coalesce("own_n", F.lit(0))
+    total = F.coalesce("last.sum", F.lit(0)) - F.coalesce("own_sum", F.lit(0))
+    previous = F.when(n > 0, total.cast("double") / n)
+    return found.select("source", "item_id", (F.col("n_earlier") - (F.col("first_day") < F.col("day")).cast("int")).cast("bigint").alias("n_earlier"),
+                        "previous_day", F.datediff("day", "previous_day").alias("days_since"), previous.alias("previous_price"),
+                        F.try_divide(F.col("price"), previous).alias("price_change"))
+
+
+SELLER_LAG_FEATURES_SQL = """
+WITH every AS (SELECT item_id, user_id, category_name, activation_date AS day, price FROM train_ads
+               UNION ALL SELECT item_id, user_id, category_name, activation_date, price FROM test_ads
+               UNION ALL SELECT item_id, user_id, category_name, activation_date, price FROM active_ads),
+ads AS (SELECT DISTINCT * FROM (SELECT 'train' AS source, item_id, user_id, category_name, activation_date AS day, price FROM train_ads
+        UNION ALL SELECT 'test', item_id, user_id, category_name, activation_date, price FROM test_ads)),
+pairs AS (SELECT DISTINCT a.source, a.item_id, a.day, a.price, e.item_id AS other, e.day AS other_day, e.price AS other_price
+          FROM ads a JOIN every e USING (user_id, category_name) WHERE e.item_id <> a.item_id AND e.day < a.day),
+last AS (SELECT source, item_id, count(DISTINCT other) AS n, max(other_day) AS previous_day FROM pairs GROUP BY source, item_id),
+priced AS (SELECT source, item_id, avg(other_price) AS p FROM (
+               SELECT DISTINCT p.source, p.item_id, p.other, p.other_price FROM pairs p JOIN last l
+               ON p.source = l.source AND p.item_id = l.item_id AND p.other_day = l.previous_day) GROUP BY source, item_id)
+SELECT a.source, a.item_id, coalesce(l.n, 0) AS n_earlier, l.previous_day, CAST(date_diff('day', l.previous_day, a.day) AS INTEGER) AS days_since,
+       p.p AS previous_price, CASE WHEN p.p <> 0 THEN a.price / p.p END AS price_change
+FROM ads a LEFT JOIN last l USING (source, item_id) LEFT JOIN priced p USING (source, item_id)
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adcast.functions import text as tx
+from adcast.session import save_table
 from adcast.sources.tables import labelled_and_unlabelled
 
 # Whitespace as Unicode defines it, for the DuckDB statements (RE2 syntax).
@@ -176,3 +177,14 @@ SELECT item_id,
   CAST(CASE WHEN d IS NULL THEN 0 ELSE len(list_filter(toks, lambda x: regexp_matches(x, '[a-z]') AND regexp_matches(x, '[а-я]'))) END AS INTEGER) AS n_mixed
 FROM t
 """
+
+
+def sentence_corpus(spark: SparkSession, tables: str) -> DataFrame:
+    """Clean sentences of every ad's title and description, with words of mixed script repaired; saved for text models."""
+    ads = labelled_and_unlabelled(spark, tables, ["item_id", "title", "description"])
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in ("title", "description")])
+    texts = ads.select("source", "item_id", F.inline(fields)).where("text is not null")
+    pieces = texts.select("source", "item_id", "field", F.posexplode(tx.corpus_sentences(F.col("text"))).alias("pos", "piece"))
+    repaired = tx.repair_mixed_script_columns(F.col("piece"))
+    out = pieces.select("source", "item_id", "field", "pos", repaired["description_fixed"].alias("sentence"), repaired["n_mixed"].alias("n_mixed"))
+    return save_table(out, spark, "sentence_corpus", tables)
