@@ -2,9 +2,8 @@
 
 Text is tokenised with built-in regex and array functions, exploded to
 (doc, term) rows and counted; vocabularies, document frequencies, TF-IDF
-weights and L2 norms are aggregates and joins over that long form. A fitted
-vocabulary is capped at ``max_terms`` rows, so broadcasting it is bounded by
-that cap, never by the data.
+weights and L2 norms are aggregates and joins over that long form. A vocabulary
+is broadcast only after its rows have been counted.
 """
 
 from __future__ import annotations
@@ -16,9 +15,12 @@ from pyspark.sql import functions as F
 
 from adcast.functions.text import adjacent_ngrams, char_ngrams
 from adcast.operators.groups import broadcast_if_small
+from adcast.operators.splits import ordered_positions
 
 #: Word vectors are broadcast up to this many words (100 numbers each: about 80 MB).
 MAX_BROADCAST_WORDS = 100_000
+#: Vocabularies are broadcast up to this many terms.
+MAX_BROADCAST_TERMS = 200_000
 
 
 def ngram_terms(tokens: Column, ns: Sequence[int]) -> Column:
@@ -40,17 +42,19 @@ def doc_term_counts(docs: DataFrame, id_col: str, terms: Column, term_name: str
 
 
 def fit_vocabulary(counts: DataFrame, n_docs: int, min_df: int = 1, max_df: float = 1.0,
-                   max_terms: int = 100_000, term: str = "term") -> DataFrame:
+                   max_terms: int | None = 100_000, term: str = "term") -> DataFrame:
     """(term, df, total, rank): terms with min_df <= df <= max_df * N, the ``max_terms`` most frequent.
 
     Ties on total count are broken by the term; the top-k runs per partition
     and merges (``orderBy(...).limit(k)``), never sorting the whole term table
-    in one task. The cap is required: it bounds every later broadcast of the
-    vocabulary.
+    in one task. With ``max_terms`` None all terms stay, ranked by a distributed sort.
     """
     stats = counts.groupBy(term).agg(F.count(F.lit(1)).alias("df"), F.sum("n").cast("bigint").alias("total"))
     kept = stats.where((F.col("df") >= min_df) & (F.col("df") <= F.lit(max_df * n_docs)))
     order = [F.col("total").desc(), F.col(term).asc()]
+    if max_terms is None:
+        ranked = ordered_positions(kept, order, counts.sparkSession, "vocabulary")
+        return ranked.withColumn("rank", (F.col("position") + 1).cast("int")).drop("position")
     kept = kept.orderBy(*order).limit(int(max_terms))
     return kept.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
@@ -65,8 +69,8 @@ def with_idf(vocab: DataFrame, n_docs: int, smooth: bool = True) -> DataFrame:
 
 
 def restrict_to_vocabulary(counts: DataFrame, vocab: DataFrame, term: str = "term") -> DataFrame:
-    """Keep only (doc, term) rows whose term is in the (capped, broadcast) vocabulary."""
-    return counts.join(F.broadcast(vocab), term)
+    """Keep only (doc, term) rows whose term is in the vocabulary, a written table."""
+    return counts.join(broadcast_if_small(vocab, MAX_BROADCAST_TERMS), term)
 
 
 def tfidf_weights(counts: DataFrame, vocab_idf: DataFrame, id_col: str, sublinear: bool = False,

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adcast.operators.corpus import MAX_BROADCAST_TERMS
+from adcast.operators.groups import broadcast_if_small
 from adcast.session import scratch_path
 
 _ENTRY = "array<struct<i:int,v:double>>"
@@ -40,11 +42,7 @@ def sparse_vectors(entries: DataFrame, ids: DataFrame, id_col: str, index_col: s
     return back.withColumn(out, F.col(out).alias(out, metadata={"ml_attr": {"num_attrs": int(size)}}))
 
 
-def indexed_terms(weights: DataFrame, vocab: DataFrame, term: str = "term", prefix: str = "") -> tuple[DataFrame, list[str]]:
-    """Attach 0-based term indices (vocabulary rank - 1) and return the ordered feature names.
-
-    The vocabulary is capped, so its collection to name the features is bounded.
-    """
+def indexed_terms(weights: DataFrame, vocab: DataFrame, term: str = "term") -> tuple[DataFrame, int]:
+    """``weights`` with 0-based term indices (vocabulary rank - 1), and the number of terms."""
     idx = vocab.select(term, (F.col("rank") - 1).cast("int").alias("index"))
-    names = [prefix + r[term] for r in idx.orderBy("index").collect()]
-    return weights.join(F.broadcast(idx), term), names
+    return weights.join(broadcast_if_small(idx, MAX_BROADCAST_TERMS), term), idx.count()

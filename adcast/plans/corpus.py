@@ -3,6 +3,9 @@ terms, cohort n-grams, word-id sequences and pooled word vectors."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,8 +15,6 @@ from adcast.operators.profile import top_values_per_group
 from adcast.session import materialize, save_table
 from adcast.sources.tables import labelled_and_unlabelled, read_table
 
-VOCAB_MIN_DF = 3
-VOCAB_MAX_DF = 0.9
 VOCAB_MAX_TERMS = 5000
 CHAR_VOCAB_TERMS = 10_000
 SEQ_MAX_WORDS = 50_000
@@ -22,13 +23,28 @@ VECTOR_DIM = 100
 TOP_NGRAMS = 100
 
 
-def _terms(col: str):
-    """Unigrams and bigrams of lower-cased word tokens of 2+ characters, stop words removed.
+class Vocabulary(NamedTuple):
+    """Which word unigrams and bigrams a text field's vocabulary takes: by default not stop words, letters, or rare or very common terms."""
+
+    min_length: int = 2
+    stop_words: Sequence[str] | None = STOP_WORDS
+    min_docs: int = 3
+    max_share: float = 0.9
+    max_terms: int | None = VOCAB_MAX_TERMS
+
+
+#: Every term, or only the commonest.
+EVERY_TERM = Vocabulary(1, None, 1, 1.0, None)
+COMMONEST_TERMS = EVERY_TERM._replace(max_terms=VOCAB_MAX_TERMS)
+
+
+def _terms(col: str, rules: Vocabulary):
+    """Unigrams and bigrams of lower-cased word tokens.
 
     Tokens are projected to a column first: a higher-order function that
     referenced the tokenising expression itself would re-run it per n-gram.
     """
-    return word_tokens(F.col(col), min_len=2, stop_words=STOP_WORDS), lambda tk: cp.ngram_terms(tk, [1, 2])
+    return word_tokens(F.col(col), min_len=rules.min_length, stop_words=rules.stop_words), lambda tk: cp.ngram_terms(tk, [1, 2])
 
 
 def _docs(spark: SparkSession, tables: str, col: str) -> DataFrame:
@@ -40,7 +56,7 @@ def _docs(spark: SparkSession, tables: str, col: str) -> DataFrame:
 
 
 def word_vocabulary(spark: SparkSession, tables: str, field: str,
-                    max_terms: int = VOCAB_MAX_TERMS) -> tuple[DataFrame, DataFrame, int]:
+                    rules: Vocabulary = Vocabulary()) -> tuple[DataFrame, DataFrame, int]:
     """Document-term counts, fitted vocabulary and document count of a text field of train and test ads.
 
     The counts are written once to the shared scratch folder: both the
@@ -49,11 +65,11 @@ def word_vocabulary(spark: SparkSession, tables: str, field: str,
     """
     docs = _docs(spark, tables, field)
     n_docs = docs.count()
-    tokens, grams = _terms(field)
+    tokens, grams = _terms(field, rules)
     docs = docs.select("item_id", tokens.alias("__tk"))
     counts = materialize(cp.doc_term_counts(docs, "item_id", grams(F.col("__tk"))), spark, f"{field}-term-counts")
-    vocab = cp.fit_vocabulary(counts, n_docs, VOCAB_MIN_DF, VOCAB_MAX_DF, max_terms)
-    return counts, vocab, n_docs
+    vocab = cp.fit_vocabulary(counts, n_docs, rules.min_docs, rules.max_share, rules.max_terms)
+    return counts, materialize(vocab, spark, f"{field}-vocabulary"), n_docs
 
 
 def fit_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
@@ -93,9 +109,9 @@ SELECT dt.item_id, dt.term, CAST(dt.n AS INTEGER) AS n FROM dt JOIN vocab USING
 
 
 def description_tfidf(spark: SparkSession, tables: str, field: str = "description",
-                      max_terms: int = VOCAB_MAX_TERMS) -> tuple[DataFrame, DataFrame]:
+                      rules: Vocabulary = Vocabulary()) -> tuple[DataFrame, DataFrame]:
     """Sublinear, smoothed, L2-normalised TF-IDF of a text field: (weights, vocabulary with idf)."""
-    counts, vocab, n_docs = word_vocabulary(spark, tables, field, max_terms)
+    counts, vocab, n_docs = word_vocabulary(spark, tables, field, rules)
     vocab_idf = cp.with_idf(vocab, n_docs, smooth=True)
     weights = cp.tfidf_weights(counts, vocab_idf, "item_id", sublinear=True)
     return weights, vocab_idf
@@ -140,7 +156,7 @@ def char_tfidf(spark: SparkSession, tables: str) -> DataFrame:
     n_docs = docs.count()
     docs = docs.select("item_id", F.lower(F.col("title")).alias("__t"))
     counts = cp.doc_term_counts(docs, "item_id", cp.char_gram_terms(F.col("__t"), [2, 3]), "gram")
-    vocab = cp.fit_vocabulary(counts, n_docs, max_terms=CHAR_VOCAB_TERMS, term="gram")
+    vocab = materialize(cp.fit_vocabulary(counts, n_docs, max_terms=CHAR_VOCAB_TERMS, term="gram"), spark, "gram-vocabulary")
     vocab_idf = cp.with_idf(vocab, n_docs, smooth=True)
     return cp.tfidf_weights(counts, vocab_idf, "item_id", sublinear=False, term="gram").select("item_id", "gram", "weight")
 

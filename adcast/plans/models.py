@@ -26,7 +26,7 @@ from adcast.operators.encoding import apply_label_codes, fit_label_codes
 from adcast.operators.fold_means import apply_fold_means, fit_fold_means
 from adcast.operators.splits import assign_folds, hash_fold, random_split
 from adcast.operators.vectors import indexed_terms, sparse_vectors
-from adcast.plans.corpus import description_tfidf
+from adcast.plans.corpus import COMMONEST_TERMS, EVERY_TERM, Vocabulary, description_tfidf
 from adcast.session import materialize, table_path
 from adcast.sources.tables import labelled_and_unlabelled
 from adcast.sources.writers import write_submission
@@ -39,8 +39,6 @@ CATEGORICAL = ["category_name", "parent_category_name", "region", "city", "user_
 NUMERIC = ["price", "item_seq_number", "weekday", "title_len", "description_len"]
 FOLDS = 5
 RIDGE_ALPHA = 30.0
-#: Terms of each text field's vocabulary, the commonest ones.
-TEXT_TERMS = 5000
 
 
 def model_dir(spark: SparkSession, name: str, tables: str) -> str:
@@ -241,21 +239,21 @@ def boosted_cv_rounds(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _text_entries(spark: SparkSession, tables: str, fields: list[str], onehot: list[str], save_to: str | None = None,
-                  max_terms: int = TEXT_TERMS) -> tuple[DataFrame, int]:
+                  rules: Vocabulary = Vocabulary()) -> tuple[DataFrame, int]:
     """((item_id, index, value), size): TF-IDF blocks of several text fields plus one-hot categories.
 
-    Each field has its own vocabulary of at most ``max_terms`` terms, written
-    under ``save_to`` with document frequencies and idf for later scoring.
+    Each field has its own vocabulary by ``rules``, written under ``save_to``
+    with document frequencies and idf for later scoring.
     """
     ads = labelled_and_unlabelled(spark, tables, ["item_id", *onehot])
     entries, offset = [], 0
     for field in fields:
-        weights, vocab = description_tfidf(spark, tables, field, max_terms)
+        weights, vocab = description_tfidf(spark, tables, field, rules)
         if save_to:
             vocab = save_table_at(vocab, spark, f"{save_to}/vocabulary_{field}")
-        indexed, names = indexed_terms(weights, vocab)
+        indexed, n_terms = indexed_terms(weights, vocab)
         entries.append(indexed.select("item_id", (F.col("index") + offset).alias("index"), F.col("weight").alias("value")))
-        offset += len(names)
+        offset += n_terms
     for c in onehot:
         codes = fit_label_codes(ads, [c])
         coded = apply_label_codes(ads.select("item_id", c), codes, [c]).where(F.col(f"{c}_code").isNotNull())
@@ -323,14 +321,15 @@ def ridge_oof_stack(spark: SparkSession, tables: str) -> DataFrame:
     """Out-of-fold ridge scores from sparse text and one-hot categories feed boosted trees.
 
     First level: ridge (penalty 30) per fold on title and description TF-IDF
-    (own vocabularies of TEXT_TERMS terms) and one-hot category, parent, region and seller type.
+    (own vocabularies of all their terms) and one-hot category, parent, region and seller type.
     Second level: trees on the out-of-fold score, price, sequence number and text
     lengths, as many as five-fold validation finds best. Writes the first-level
     scores and a report of both levels' 5-fold RMSE; returns clipped second-level
     test scores.
     """
+    base = model_dir(spark, "ridge_oof_stack", tables)
     vecs = _vectors(spark, tables, *_text_entries(spark, tables, ["title", "description"],
-                                                  ["category_name", "parent_category_name", "region", "user_type"]))
+                                                  ["category_name", "parent_category_name", "region", "user_type"], base, EVERY_TERM))
     ads = labelled_and_unlabelled(spark, tables, ["item_id", TARGET, "price", "item_seq_number", "title", "description"])
     data = vecs.join(ads, "item_id")
     train = data.where(F.col("source") == "train")
@@ -338,7 +337,6 @@ def ridge_oof_stack(spark: SparkSession, tables: str) -> DataFrame:
     train = materialize(train.join(folds, "item_id"), spark, "stack-train")
     test = data.where(F.col("source") == "test")
     oof_tr, oof_te = ml.out_of_fold(lambda rows: ml.fit_ridge(rows, TARGET, RIDGE_ALPHA, features="text"), train, test, "fold", FOLDS)
-    base = model_dir(spark, "ridge_oof_stack", tables)
     first = save_table_at(oof_tr.withColumn("source", F.lit("train"))
                           .unionByName(oof_te.withColumn("source", F.lit("test"))), spark, base + "/first_level")
 
@@ -365,14 +363,14 @@ def ridge_oof_stack(spark: SparkSession, tables: str) -> DataFrame:
 
 def text_tree_deal_model(spark: SparkSession, tables: str) -> DataFrame:
     """Boosted trees on one-hot categories, log price, sequence number and the TF-IDF of title, description
-    and joined parameters (own vocabularies, saved); hold-out round choice; clipped test scores.
+    and joined parameters (own vocabularies of the commonest terms, saved); hold-out round choice; clipped test scores.
 
     Trees can't split on a missing value, so a missing price is the lowest log
     price and has a flag of its own.
     """
     base = model_dir(spark, "text_tree_deal_model", tables)
     cats = ["category_name", "parent_category_name", "region", "user_type", "param_1", "param_2", "param_3"]
-    vecs = _vectors(spark, tables, *_text_entries(spark, tables, ["title", "description", "params"], cats, save_to=base))
+    vecs = _vectors(spark, tables, *_text_entries(spark, tables, ["title", "description", "params"], cats, base, COMMONEST_TERMS))
     ads = labelled_and_unlabelled(spark, tables, ["item_id", TARGET, "price", "item_seq_number"])
     data = vecs.join(ads, "item_id").select(
         "item_id", "source", TARGET, "text", F.col("price").isNull().cast("double").alias("no_price"),

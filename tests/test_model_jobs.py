@@ -24,7 +24,7 @@ def ads(spark, tmp_path_factory):
             city, urgent = rng.randrange(65), rng.random() < 0.5
             row = {"item_id": f"{name}{i}", "user_id": f"u{i % 50}", "region": "край", "city": f"город {city:02d}", "parent_category_name": "Дом",
                    "category_name": f"Мебель {city % 2}", "param_1": None, "param_2": None, "param_3": None, "title": " ".join(rng.sample(WORDS, 2)),
-                   "description": " ".join(rng.sample(WORDS, 4)) + (" срочно" if urgent else ""), "price": rng.choice([None, 100.0, 900.0]),
+                   "description": " ".join(rng.sample(WORDS, 4)) + (" срочно" if urgent else "") + (" я редкость" if i == 7 else ""), "price": rng.choice([None, 100.0, 900.0]),
                    "item_seq_number": i, "activation_date": date(2017, 3, 15) + timedelta(i % 14), "user_type": "Private", "image": None,
                    "image_top_1": None, "deal_probability": min(1.0, max(0.0, 0.5 * (city % 2) + 0.3 * urgent + rng.uniform(0, 0.1)))}
             rows.append(tuple(row[c] for c in SCHEMAS[name].fieldNames()))
@@ -46,7 +46,7 @@ def test_beats_the_mean(spark, ads, job):
         assert {r.n_features for r in scores.collect()} == {len(kept)}
     if job == "text_tree_deal_model":
         terms = spark.read.parquet(models.model_dir(spark, job, ads) + "/vocabulary_description")
-        assert "срочно" in {r.term for r in terms.collect()}
+        assert {"срочно", "я", "редкость"} <= {r.term for r in terms.collect()}
 
 
 def test_ensemble_beats_the_mean(spark, ads):
@@ -63,6 +63,8 @@ def test_stack_and_cross_validation(spark, ads):
     assert len(best) == 1 and best[0].mean_rmse == min(r.mean_rmse for r in curve) < 0.25
     assert [r.round for r in curve] == list(range(1, best[0].round + 51))
     assert models.ridge_oof_stack(spark, ads).count() == 60
+    terms = spark.read.parquet(models.model_dir(spark, "ridge_oof_stack", ads) + "/vocabulary_description").where("term in ('я', 'редкость')")
+    assert terms.count() == 2
     report = {r.metric: r.value for r in models.model_report(spark, "ridge_oof_stack", ads).collect()}
     assert report["second_level_rmse"] < 1.05 * report["first_level_rmse"] < 0.8 * report["constant_rmse"]
 
