@@ -120,7 +120,7 @@ def mean_word_vectors(docs: DataFrame, id_col: str, tokens: Column, vectors: Dat
 
     A word listed several times uses the mean of its vectors. Each document joins
     its distinct tokens with their counts, so a common word costs a document one
-    row, and the sums are taken per vector position.
+    row, and adds up the few vectors it gets.
     """
     table = (vectors.select(word, F.posexplode(vector).alias("i", "v"))
              .groupBy(word, "i").agg(F.avg("v").alias("v"))
@@ -129,8 +129,10 @@ def mean_word_vectors(docs: DataFrame, id_col: str, tokens: Column, vectors: Dat
     sized = docs.select(id_col, tokens.alias("__t")).select(id_col, "__t", F.size("__t").alias("__ntok"))
     counts = sized.select(id_col, "__ntok", F.explode_outer("__t").alias(word)).groupBy(id_col, "__ntok", word).agg(F.count(word).alias("__n"))
     joined = counts.join(broadcast_if_small(table, MAX_BROADCAST_WORDS), word, "left")
-    known = F.col("__vec").isNotNull()
-    sums = [F.sum(F.when(known, F.col("__vec")[i] * F.col("__n"))) for i in range(dim)]
-    summed = joined.groupBy(id_col, "__ntok").agg(F.sum(F.when(known, F.col("__n")).otherwise(0)).cast("int").alias("n_known"), F.array(*sums).alias("__sum"))
-    mean = F.transform("__sum", lambda x: F.coalesce(F.try_divide(x, F.col("__ntok")), F.lit(0.0)).cast("float"))
-    return summed.select(id_col, mean.alias("vector"), "n_known")
+    known = F.when(F.col("__vec").isNotNull(), F.struct(F.col("__n").cast("double").alias("n"), F.col("__vec").alias("v")))
+    # Sorted, so that the sum doesn't hang on the order in which rows arrive.
+    gathered = joined.groupBy(id_col, "__ntok").agg(F.array_sort(F.collect_list(known)).alias("__known"))
+    total = F.aggregate("__known", F.array_repeat(F.lit(0.0), dim), lambda acc, w: F.zip_with(acc, w["v"], lambda a, b: a + b * w["n"]))
+    mean = F.transform(total, lambda x: F.coalesce(F.try_divide(x, F.col("__ntok")), F.lit(0.0)).cast("float"))
+    n_known = F.aggregate("__known", F.lit(0.0), lambda n, w: n + w["n"]).cast("int")
+    return gathered.select(id_col, mean.alias("vector"), n_known.alias("n_known"))

@@ -74,10 +74,10 @@ def random_split(df: DataFrame, id_col: str, fraction: float, seed: int, spark:
     return pos.select(id_col, F.when(F.col("position") < n_valid, "valid").otherwise("train").alias("split"))
 
 
-def assign_folds(df: DataFrame, id_col: str, k: int, seed: int, spark: SparkSession) -> DataFrame:
-    """(id, fold): a shuffled assignment to k folds whose sizes differ by at most one."""
-    pos = ordered_positions(df.select(id_col).withColumn("__h", F.xxhash64(F.col(id_col), F.lit(seed))),
-                            ["__h", id_col], spark, "folds")
+def assign_folds(df: DataFrame, id_col: str, k: int, seed: int, spark: SparkSession, strata: Sequence[str] = ()) -> DataFrame:
+    """(id, fold): a shuffled assignment to k folds whose sizes differ by at most one, also within each of the ``strata``."""
+    pos = ordered_positions(df.select(id_col, *strata).withColumn("__h", F.xxhash64(F.col(id_col), F.lit(seed))),
+                            [*strata, "__h", id_col], spark, "folds")
     return pos.select(id_col, (F.col("position") % k).cast("int").alias("fold"))
 
 

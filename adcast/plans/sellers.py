@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adcast.operators.groups import attach_key_sets, join_back
 from adcast.operators.quantiles import exact_quantiles_by
-from adcast.session import materialize
+from adcast.session import materialize, save_table
 from adcast.sources.tables import all_ads, labelled_and_unlabelled
 
 LEVEL_KEYS = ["category_name", "parent_category_name", "region", "param_1", "param_2"]
@@ -160,3 +162,44 @@ SELECT a.source, a.item_id, coalesce(l.n, 0) AS n_earlier, l.previous_day, CAST(
        p.p AS previous_price, CASE WHEN p.p <> 0 THEN a.price / p.p END AS price_change
 FROM ads a LEFT JOIN last l USING (source, item_id) LEFT JOIN priced p USING (source, item_id)
 """
+
+
+CLUSTERS = 8
+CLUSTER_MEASURES = ["n_labelled", "n_active", "n_categories", "n_days", "recency", "mean_price"]
+#: Starting points tried; the closest clustering is kept.
+CLUSTER_STARTS = 10
+
+
+def seller_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """All sellers in clusters of similar frequency, recency, price level and breadth.
+
+    Sellers known from either side, labelled or active ads, are merged and keep
+    zeros where they are absent. Saves centres and scaling, with which new sellers
+    can be placed, and size and mean measures per cluster.
+    """
+    ads = all_ads(spark, tables, ["item_id", "user_id"])
+    labelled, active = (ads.where(side).groupBy("user_id").agg(F.count_distinct("item_id").alias(name)) for side, name in (
+        (F.col("source") != "active", "n_labelled"), (F.col("source") == "active", "n_active")))
+    merged = labelled.join(active, "user_id", "full").fillna(0, ["n_labelled", "n_active"])
+    behaviour = seller_behaviour(spark, tables).select("user_id", "n_categories", "n_days", "recency", "mean_price")
+    sellers = materialize(merged.join(behaviour, "user_id"), spark, "sellers")
+
+    logs = {m: F.log1p(F.greatest(F.col(m).cast("double"), F.lit(0.0))) for m in CLUSTER_MEASURES}
+    # ``greatest`` skips nulls, so a missing measure has to be kept missing.
+    logs = {m: F.when(F.col(m).isNotNull(), log) for m, log in logs.items()}
+    fitted = sellers.agg(*[f(log).alias(f"{name}_{m}") for m, log in logs.items() for name, f in (("mean", F.avg), ("sd", F.stddev_pop))]).first()
+    scaling = [(m, fitted[f"mean_{m}"], fitted[f"sd_{m}"]) for m in CLUSTER_MEASURES]
+    scaled = [F.coalesce((logs[m] - mean) / sd, F.lit(0.0)) if sd and sd > 1e-12 else F.lit(0.0) for m, mean, sd in scaling]
+    points = sellers.withColumn("features", array_to_vector(F.array(*scaled)))
+    # Sellers with equal measures count as one heavier point.
+    distinct = materialize(points.groupBy("features").agg(F.count(F.lit(1)).cast("double").alias("weight")), spark, "seller-points")
+    models = [KMeans(k=CLUSTERS, seed=seed, maxIter=300, tol=1e-6, weightCol="weight").fit(distinct) for seed in range(CLUSTER_STARTS)]
+    model = min(models, key=lambda m: m.summary.trainingCost)
+
+    centres = [(i, [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())]
+    save_table(spark.createDataFrame(centres, "cluster int, centre array<double>"), spark, "seller_cluster_centres", tables)
+    save_table(spark.createDataFrame(scaling, "measure string, mean double, sd double"), spark, "seller_cluster_scaling", tables)
+    out = save_table(model.transform(points).select("user_id", *CLUSTER_MEASURES, F.col("prediction").alias("cluster")), spark, "seller_clusters", tables)
+    save_table(out.groupBy("cluster").agg(F.count(F.lit(1)).alias("sellers"), *[F.avg(m).alias(m) for m in CLUSTER_MEASURES]), spark,
+               "seller_cluster_report", tables)
+    return out
