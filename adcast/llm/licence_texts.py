@@ -119,6 +119,23 @@ LICENCE_TEXTS: dict[str, list[str]] = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
         "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
     ],
+    "EPL-1.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which "
+        "accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html",
+        "Licensed under the Eclipse Public License, version 1.0.",
+    ],
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which "
+        "is available at https://www.eclipse.org/legal/epl-2.0/",
+        "Licensed under the Eclipse Public License, version 2.0.",
+    ],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "MIT OR Apache-2.0": [
+        "dual-licensed under MIT and Apache 2.0",
+        "dual-licensed under the MIT License and the Apache License, Version 2.0",
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.",
+        "SPDX-License-Identifier: Apache-2.0 OR MIT",
+    ],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
     "CC0-1.0": ["Licensed under CC0 1.0.", "This work is dedicated to the public domain under CC0 1.0 Universal."],
     "CC-BY-4.0": [
@@ -148,3 +165,5 @@ LICENCE_TEXTS: dict[str, list[str]] = {
 }
 for name, title, number in GNU_LICENCES:
     LICENCE_TEXTS[f"{name}-only"], LICENCE_TEXTS[f"{name}-or-later"] = gnu_notices(title, number)
+for name, texts in LICENCE_TEXTS.items():
+    texts.append(f"SPDX-License-Identifier: {name}")

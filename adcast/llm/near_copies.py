@@ -147,6 +147,11 @@ def connected(links: DataFrame) -> DataFrame:
     longest chain. Each round is a written table, so a lost executor costs one round.
     """
     spark, before = links.sparkSession, None
+
+    def with_least(edges: DataFrame, least: Column) -> DataFrame:
+        nodes = edges.groupBy("node").agg(least.alias("least"), F.count(F.lit(1)).alias("links"))
+        return attach_groups(edges, materialize(nodes, spark, "least-neighbours"), "node", "links")
+
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node != root").distinct()
     while True:
         edges = materialize(edges, spark, "links")
@@ -155,11 +160,9 @@ def connected(links: DataFrame) -> DataFrame:
             return edges
         before = state
         both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
-        least = both.groupBy("node").agg(F.least(F.min("root"), F.first("node")).alias("least"))
-        larger = (both.join(least, "node").where(F.col("root") > F.col("node"))
+        larger = (with_least(both, F.least(F.min("root"), F.first("node"))).where(F.col("root") > F.col("node"))
                   .select(F.col("root").alias("node"), F.col("least").alias("root")).distinct())
-        least = larger.groupBy("node").agg(F.min("root").alias("least"))
-        smaller = larger.join(least, "node")
+        smaller = with_least(materialize(larger, spark, "links"), F.min("root"))
         edges = (smaller.select("node", F.col("least").alias("root"))
                  .unionByName(smaller.select(F.col("root").alias("node"), F.col("least").alias("root")))
                  .where("node != root").distinct())
@@ -170,7 +173,9 @@ def components(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     roots = connected(link_prints(prints, max_bits))
     named = prints.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
     named = materialize(named, prints.sparkSession, "components")
-    return named.drop("first").join(named.groupBy("root").agg(F.min("first").alias("first")), "root").select("print", "first", "rows")
+    least = named.groupBy("root").agg(F.min("first").alias("least"), F.count(F.lit(1)).alias("prints"))
+    found = attach_groups(named, materialize(least, prints.sparkSession, "component-ids"), "root", "prints")
+    return found.select("print", F.col("least").alias("first"), "rows")
 
 
 def label_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", max_bits: int = MAX_BITS) -> DataFrame:

@@ -109,7 +109,8 @@ def shard_rows(docs: DataFrame, size: Column, shards: int, text_col: str = "text
     targets = [total * i / (shards * each) for i in range(1, shards * each)]
     loose = [(tolerance if i % each == 0 else 0.1) * total / (shards * (1 if i % each == 0 else each)) for i in range(1, shards * each)]
     splitters = find_splitters(keyed.select("key", "size"), targets, loose) if total else []
-    placed = keyed.withColumn("at", place(splitters, each)("key"))
+    # As many partitions as pieces, so that a task's share stays the same at any size.
+    placed = keyed.withColumn("at", place(splitters, each)("key")).repartition(len(splitters) + 1, "at.piece")
     number = F.expr("row_number() OVER (PARTITION BY at.piece ORDER BY key, row)")
     return placed.select("doc.*", F.col("at.shard").alias("shard"), (number - 1 + F.col("at.before")).alias("slot"))
 

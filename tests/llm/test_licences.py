@@ -95,6 +95,16 @@ as published by the Free Software Foundation; {2}.
 
 
 @pytest.mark.parametrize("text, licence", [
+    ("// SPDX-License-Identifier: MIT", "MIT"),
+    ("SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0-or-later"),
+    ("SPDX-License-Identifier: LGPL-2.1-only", "LGPL-2.1-only"),
+    ("/* SPDX-License-Identifier: BSD-3-Clause */", "BSD-3-Clause"),
+    ("SPDX-License-Identifier: MIT OR Apache-2.0", "MIT OR Apache-2.0"),
+    ("SPDX-License-Identifier: CC-BY-NC-SA-4.0", "CC-BY-NC-SA-4.0"),
+    ("This crate is dual-licensed under MIT and Apache 2.0, see LICENSE.", "MIT OR Apache-2.0"),
+    ("Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt)", "BSL-1.0"),
+    ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is "
+     "available at https://www.eclipse.org/legal/epl-2.0/", "EPL-2.0"),
     (BSD.format(""), "BSD-2-Clause"),
     (BSD.format(THIRD), "BSD-3-Clause"),
     (BSD.format("")[:600], "BSD-2-Clause"),
@@ -114,8 +124,8 @@ def test_standard_wording(text, licence):
 
 def test_whole_texts():
     scan = Templates(LICENCE_TEXTS, 0.8).scan
-    assert [m.licence for m in scan("\n\n".join(LICENCE_TEXTS["MIT"][-3:]))] == ["MIT"] * 3
-    assert [m.licence for m in scan("\n\n".join([LICENCE_TEXTS["ISC"][1], LICENCE_TEXTS["ISC"][-1]]))] == ["ISC"]
+    assert [m.licence for m in scan("\n\n".join(LICENCE_TEXTS["MIT"][-4:-1]))] == ["MIT"] * 3
+    assert [m.licence for m in scan("\n\n".join([LICENCE_TEXTS["ISC"][1], LICENCE_TEXTS["ISC"][-2]]))] == ["ISC"]
 
 
 def test_odd_rows(spark):
