@@ -10,14 +10,15 @@ folder, keyed by the tables folder they were fitted on.
 from __future__ import annotations
 
 import statistics
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adcast.functions.scalars import clip
@@ -46,17 +47,17 @@ def model_dir(spark: SparkSession, name: str, tables: str) -> str:
     return table_path(spark, name, tables)
 
 
-def _ads(spark: SparkSession, tables: str) -> DataFrame:
+def deal_ads(spark: SparkSession, tables: str) -> DataFrame:
     return labelled_and_unlabelled(spark, tables, ["item_id", *CATEGORICAL, "price", "item_seq_number",
                                                    "activation_date", "title", "description", TARGET])
 
 
-def deal_features(ads: DataFrame, means: DataFrame, left_out: int | None = None) -> tuple[DataFrame, list[str]]:
+def deal_features(ads: DataFrame, means: DataFrame, left_out: int | None = None, carry: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:
     """Per ad: categories as out-of-fold mean targets (see ``fold_means``) and numeric features in one vector.
 
     ``ads`` has a ``fold``, null where the ad's own target is not in ``means``.
-    Missing price is -1; text lengths of a missing text are 0. Returns the frame
-    and the feature names in vector order.
+    Missing price is -1; text lengths of a missing text are 0. Returns the frame,
+    with the columns to ``carry``, and the feature names in vector order.
     """
     coded = apply_fold_means(ads, means, CATEGORICAL, left_out=left_out)
     cols = [f"{c}_mean" for c in CATEGORICAL]
@@ -65,7 +66,7 @@ def deal_features(ads: DataFrame, means: DataFrame, left_out: int | None = None)
            F.weekday("activation_date").cast("double").alias("weekday"),
            F.coalesce(F.length("title"), F.lit(0)).cast("double").alias("title_len"),
            F.coalesce(F.length("description"), F.lit(0)).cast("double").alias("description_len")]
-    kept = [c for c in ("item_id", "source", "fold", "is_valid", TARGET) if c in ads.columns]
+    kept = [c for c in ("item_id", "source", "fold", "is_valid", TARGET, *carry) if c in ads.columns]
     frame = coded.select(*kept, *cols, *num)
     return ml.assemble(frame, [*cols, *NUMERIC]), [*CATEGORICAL, *NUMERIC]
 
@@ -75,17 +76,16 @@ def _holdout(spark: SparkSession, train: DataFrame) -> DataFrame:
     return train.join(split, "item_id").withColumn("is_valid", F.col("split") == "valid").drop("split")
 
 
-def _prepare(spark: SparkSession, tables: str, means_path: str):
-    """Train rows with ``is_valid``, test rows and feature names; category means come from the rows that are fitted on."""
-    ads = _ads(spark, tables)
+def prepare_deal_features(spark: SparkSession, ads: DataFrame, means_path: str):
+    """Rows of source 'train' with ``is_valid``, all others and feature names; category means come from the rows that are fitted on."""
     train = _holdout(spark, ads.where(F.col("source") == "train"))
     train = train.withColumn("fold", F.when(~F.col("is_valid"), hash_fold(F.col("item_id"), FOLDS, SEED)))
     means = save_table_at(fit_fold_means(train.where(~F.col("is_valid")), CATEGORICAL, TARGET, "fold", FOLDS), spark, means_path)
-    test = ads.where(F.col("source") == "test").withColumns({"is_valid": F.lit(False), "fold": F.lit(None).cast("int")})
+    test = ads.where(F.col("source") != "train").withColumns({"is_valid": F.lit(False), "fold": F.lit(None).cast("int")})
     every = train.select(test.columns).unionByName(test)
     feats, names = deal_features(every, means)
     feats = materialize(feats, spark, "deal-features")
-    return feats.where(F.col("source") == "train"), feats.where(F.col("source") == "test"), names
+    return feats.where(F.col("source") == "train"), feats.where(F.col("source") != "train"), names
 
 
 def save_table_at(df: DataFrame, spark: SparkSession, path: str) -> DataFrame:
@@ -93,7 +93,7 @@ def save_table_at(df: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _report(spark: SparkSession, name: str, tables: str, values: dict[str, float]) -> None:
+def save_report(spark: SparkSession, name: str, tables: str, values: dict[str, float]) -> None:
     rows = [(k, float(v)) for k, v in values.items()]
     save_table_at(spark.createDataFrame(rows, "metric string, value double"), spark,
                   model_dir(spark, name, tables) + "/report")
@@ -101,7 +101,7 @@ def _report(spark: SparkSession, name: str, tables: str, values: dict[str, float
 
 def _fit_deal_model(spark: SparkSession, tables: str, name: str = "boosted_deal_model", params=None):
     base = model_dir(spark, name, tables)
-    train, test, names = _prepare(spark, tables, base + "/category_means")
+    train, test, names = prepare_deal_features(spark, deal_ads(spark, tables), base + "/category_means")
     model, best, _ = ml.fit_gbt(train, TARGET, "is_valid", params=params)
     valid = train.where("is_valid")
     hold = ml.rmse(model.transform(valid), TARGET)
@@ -118,7 +118,7 @@ def boosted_deal_model(spark: SparkSession, tables: str) -> DataFrame:
     model, _, test, _, report = _fit_deal_model(spark, tables)
     base = model_dir(spark, "boosted_deal_model", tables)
     model.write().overwrite().save(base + "/model")
-    _report(spark, "boosted_deal_model", tables, report)
+    save_report(spark, "boosted_deal_model", tables, report)
     out = save_table_at(model.transform(test).select("item_id", clip(F.col("prediction")).alias(TARGET)),
                         spark, base + "/scores")
     write_submission(out, base + "/submission")
@@ -137,7 +137,7 @@ def score_saved_model(spark: SparkSession, tables: str) -> DataFrame:
     if not _exists(spark, base + "/model"):
         boosted_deal_model(spark, tables)
     model = GBTRegressionModel.load(base + "/model")
-    ads = _ads(spark, tables).where(F.col("source") == "test").withColumn("fold", F.lit(None).cast("int"))
+    ads = deal_ads(spark, tables).where(F.col("source") == "test").withColumn("fold", F.lit(None).cast("int"))
     feats, _ = deal_features(ads, spark.read.parquet(base + "/category_means"))
     out = save_table_at(model.transform(feats).select("item_id", clip(F.col("prediction")).alias(TARGET)), spark, base + "/rescored")
     write_submission(out, base + "/rescored_submission")
@@ -165,20 +165,19 @@ def select_and_refit(spark: SparkSession, tables: str) -> DataFrame:
     slicer = VectorSlicer(inputCol="features", outputCol="kept", indices=kept)
     model2, _, _ = ml.fit_gbt(slicer.transform(train), TARGET, "is_valid", features="kept")
     hold2 = ml.rmse(model2.transform(slicer.transform(train.where("is_valid"))), TARGET)
-    _report(spark, "select_and_refit", tables, {"first_holdout_rmse": first["holdout_rmse"],
+    save_report(spark, "select_and_refit", tables, {"first_holdout_rmse": first["holdout_rmse"],
                                                 "refit_holdout_rmse": hold2, "n_features": len(kept)})
     return model2.transform(slicer.transform(test)).select(
         "item_id", clip(F.col("prediction")).alias(TARGET), F.lit(len(kept)).cast("int").alias("n_features"))
 
 
-def logistic_link_model(spark: SparkSession, tables: str) -> DataFrame:
-    """Boosted trees with logistic loss on the fractional target; test scores strictly inside (0, 1).
+def fit_logistic(train: DataFrame) -> tuple[GBTClassificationModel, int]:
+    """Boosted trees with logistic loss on the fractional target, and their number of rounds.
 
     Each train ad becomes two weighted rows, label 1 with weight y and label 0
     with weight 1 - y, so the classifier's log loss equals the cross-entropy
     with the fractional label.
     """
-    train, test, _ = _prepare(spark, tables, model_dir(spark, "logistic_link_model", tables) + "/category_means")
     y = F.col(TARGET)
     doubled = (train.select("features", "is_valid", F.lit(1.0).alias("label"), y.alias("w"))
                .unionByName(train.select("features", "is_valid", F.lit(0.0).alias("label"), (1 - y).alias("w")))
@@ -187,13 +186,24 @@ def logistic_link_model(spark: SparkSession, tables: str) -> DataFrame:
     clf, best, _ = ml.fit_best_rounds(
         lambda n: GBTClassifier(featuresCol="features", labelCol="label", weightCol="w", **{**ml.GBT_DEFAULTS, "maxIter": n}).fit(fit_rows),
         lambda model: model.evaluateEachIteration(held))
-    prob = vector_to_array(F.col("probability"))[1]
-    valid = clf.transform(train.where("is_valid")).withColumn("p", prob)
-    _report(spark, "logistic_link_model", tables, {
+    return clf, best
+
+
+def deal_chance() -> Column:
+    """What a logistic model predicts for a row that it has transformed."""
+    return vector_to_array(F.col("probability"))[1]
+
+
+def logistic_link_model(spark: SparkSession, tables: str) -> DataFrame:
+    """Boosted trees with logistic loss on the fractional target; test scores strictly inside (0, 1)."""
+    train, test, _ = prepare_deal_features(spark, deal_ads(spark, tables), model_dir(spark, "logistic_link_model", tables) + "/category_means")
+    clf, best = fit_logistic(train)
+    valid = clf.transform(train.where("is_valid")).withColumn("p", deal_chance())
+    save_report(spark, "logistic_link_model", tables, {
         "holdout_rmse": ml.rmse(valid, TARGET, "p"),
         "constant_rmse": ml.constant_rmse(train.where(~F.col("is_valid")), train.where("is_valid"), TARGET),
         "best_round": best})
-    return clf.transform(test).select("item_id", prob.alias(TARGET))
+    return clf.transform(test).select("item_id", deal_chance().alias(TARGET))
 
 
 CV_PATIENCE = 50
@@ -222,7 +232,7 @@ def boosted_cv_rounds(spark: SparkSession, tables: str) -> DataFrame:
 
     A fold's model sees no target of that fold, not even within the category means.
     """
-    train = _ads(spark, tables).where(F.col("source") == "train")
+    train = deal_ads(spark, tables).where(F.col("source") == "train")
     train = train.join(assign_folds(train.select("item_id"), "item_id", FOLDS, SEED, spark), "item_id")
     train = materialize(train, spark, "cv-ads")
     base = model_dir(spark, "boosted_cv_rounds", tables)
@@ -238,7 +248,7 @@ def boosted_cv_rounds(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame(rows, "round int, mean_rmse double, sd_rmse double, best boolean")
 
 
-def _text_entries(spark: SparkSession, tables: str, fields: list[str], onehot: list[str], save_to: str | None = None,
+def text_entries(spark: SparkSession, tables: str, fields: list[str], onehot: list[str], save_to: str | None = None,
                   rules: Vocabulary = Vocabulary()) -> tuple[DataFrame, int]:
     """((item_id, index, value), size): TF-IDF blocks of several text fields plus one-hot categories.
 
@@ -262,7 +272,7 @@ def _text_entries(spark: SparkSession, tables: str, fields: list[str], onehot: l
     return materialize(reduce(DataFrame.unionByName, entries), spark, "text-entries"), offset
 
 
-def _vectors(spark: SparkSession, tables: str, entries: DataFrame, size: int, out: str = "text") -> DataFrame:
+def text_vectors(spark: SparkSession, tables: str, entries: DataFrame, size: int, out: str = "text") -> DataFrame:
     return sparse_vectors(entries, labelled_and_unlabelled(spark, tables, ["item_id"]), "item_id", "index", "value", size, spark, out=out)
 
 
@@ -279,9 +289,9 @@ def ridge_text_model(spark: SparkSession, tables: str) -> DataFrame:
     The report comes from a fit without the hold-out; the saved model and the
     predictions from a fit on all train ads.
     """
-    train, test = _labelled(spark, tables, _vectors(spark, tables, *_text_entries(spark, tables, ["description"], [])))
+    train, test = _labelled(spark, tables, text_vectors(spark, tables, *text_entries(spark, tables, ["description"], [])))
     fit_rows, valid = train.where(~F.col("is_valid")), train.where("is_valid")
-    _report(spark, "ridge_text_model", tables, {
+    save_report(spark, "ridge_text_model", tables, {
         "holdout_rmse": ml.rmse(ml.fit_ridge(fit_rows, TARGET, RIDGE_ALPHA, "text").transform(valid), TARGET),
         "constant_rmse": ml.constant_rmse(fit_rows, valid, TARGET)})
     model = ml.fit_ridge(train, TARGET, RIDGE_ALPHA, "text")
@@ -296,9 +306,9 @@ def variant_ensemble(spark: SparkSession, tables: str) -> DataFrame:
     every non-zero entry is 1. Reports each variant's and the mean's hold-out
     RMSE; the predictions come from fits on all train ads.
     """
-    entries, size = _text_entries(spark, tables, ["description"], ["category_name", "region"])
+    entries, size = text_entries(spark, tables, ["description"], ["category_name", "region"])
     ones = entries.where("value != 0").withColumn("value", F.lit(1.0))
-    both = _vectors(spark, tables, entries, size).join(_vectors(spark, tables, ones, size, "binary"), "item_id")
+    both = text_vectors(spark, tables, entries, size).join(text_vectors(spark, tables, ones, size, "binary"), "item_id")
     train, test = _labelled(spark, tables, both)
 
     def scored(rows: DataFrame, frame: DataFrame) -> DataFrame:
@@ -310,7 +320,7 @@ def variant_ensemble(spark: SparkSession, tables: str) -> DataFrame:
         return frame.select("item_id", TARGET, *names, (sum(F.col(n) for n in names) / len(names)).alias("mean"))
 
     held = scored(train.where(~F.col("is_valid")), train.where("is_valid"))
-    _report(spark, "variant_ensemble", tables, {k: ml.rmse(held, TARGET, k) for k in held.columns[2:]})
+    save_report(spark, "variant_ensemble", tables, {k: ml.rmse(held, TARGET, k) for k in held.columns[2:]})
     return scored(train, test).select("item_id", clip(F.col("mean")).alias(TARGET))
 
 
@@ -328,7 +338,7 @@ def ridge_oof_stack(spark: SparkSession, tables: str) -> DataFrame:
     test scores.
     """
     base = model_dir(spark, "ridge_oof_stack", tables)
-    vecs = _vectors(spark, tables, *_text_entries(spark, tables, ["title", "description"],
+    vecs = text_vectors(spark, tables, *text_entries(spark, tables, ["title", "description"],
                                                   ["category_name", "parent_category_name", "region", "user_type"], base, EVERY_TERM))
     ads = labelled_and_unlabelled(spark, tables, ["item_id", TARGET, "price", "item_seq_number", "title", "description"])
     data = vecs.join(ads, "item_id")
@@ -352,7 +362,7 @@ def ridge_oof_stack(spark: SparkSession, tables: str) -> DataFrame:
     tr2, te2 = second(train, "train"), second(test, "test")
     best, curve = _cv_curves([(tr2.where(F.col("fold") != f), tr2.where(F.col("fold") == f)) for f in range(FOLDS)],
                              "stack_features", STACK_TREES, patience=10)
-    _report(spark, "ridge_oof_stack", tables, {
+    save_report(spark, "ridge_oof_stack", tables, {
         "first_level_rmse": ml.rmse(tr2, TARGET, "oof"), "second_level_rmse": statistics.fmean(curve[best - 1]),
         "constant_rmse": tr2.agg(F.stddev_pop(TARGET)).first()[0], "rounds": best})
     final = ml.gbt(TARGET, "stack_features", {**STACK_TREES, "maxIter": best}).fit(tr2)
@@ -370,7 +380,7 @@ def text_tree_deal_model(spark: SparkSession, tables: str) -> DataFrame:
     """
     base = model_dir(spark, "text_tree_deal_model", tables)
     cats = ["category_name", "parent_category_name", "region", "user_type", "param_1", "param_2", "param_3"]
-    vecs = _vectors(spark, tables, *_text_entries(spark, tables, ["title", "description", "params"], cats, base, COMMONEST_TERMS))
+    vecs = text_vectors(spark, tables, *text_entries(spark, tables, ["title", "description", "params"], cats, base, COMMONEST_TERMS))
     ads = labelled_and_unlabelled(spark, tables, ["item_id", TARGET, "price", "item_seq_number"])
     data = vecs.join(ads, "item_id").select(
         "item_id", "source", TARGET, "text", F.col("price").isNull().cast("double").alias("no_price"),
@@ -382,7 +392,7 @@ def text_tree_deal_model(spark: SparkSession, tables: str) -> DataFrame:
     model, best, _ = ml.fit_gbt(train, TARGET, "is_valid", params={"maxBins": 16})
     valid = train.where("is_valid")
     model.write().overwrite().save(base + "/model")
-    _report(spark, "text_tree_deal_model", tables, {
+    save_report(spark, "text_tree_deal_model", tables, {
         "holdout_rmse": ml.rmse(model.transform(valid), TARGET),
         "constant_rmse": ml.constant_rmse(train.where(~F.col("is_valid")), valid, TARGET),
         "best_round": best})

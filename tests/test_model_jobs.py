@@ -81,6 +81,33 @@ def test_poisson_model(spark, ads):
     assert any("city" in r.feature or "category_name" in r.feature for r in gains)
 
 
+def test_corrected_category_models(spark, ads):
+    from adcast.plans.combined_models import residual_deal_model
+    scores = residual_deal_model(spark, ads).collect()
+    assert len(scores) == 60
+    assert all(r.deal_probability == pytest.approx(min(1.0, max(0.0, r.first_score + r.correction))) for r in scores)
+    report = {r.metric: r.value for r in models.model_report(spark, "residual_deal_model", ads).collect()}
+    assert report["sum_rmse"] < report["first_rmse"] < 0.6 * report["constant_rmse"]
+
+
+def test_blend_weights_are_the_best_for_their_penalty(spark, ads):
+    from adcast.plans.combined_models import learned_blend
+    names = ["ridge", "boosted", "logistic"]
+    report_of = lambda: {r.metric: r.value for r in models.model_report(spark, "learned_blend", ads).collect()}
+    scores, report = learned_blend(spark, ads).collect(), report_of()
+    assert len(scores) == 60
+    for r in scores:
+        assert r.deal_probability == pytest.approx(min(1.0, max(0.0, report["intercept"] + sum(r[n] * report[f"weight_{n}"] for n in names))))
+    held = spark.read.parquet(models.model_dir(spark, "learned_blend", ads) + "/model_scores").where("source = 'held'").toPandas()
+    assert len(held) == 60
+    rest = report["intercept"] + sum(held[n] * report[f"weight_{n}"] for n in names) - held["deal_probability"]
+    assert rest.mean() == pytest.approx(0, abs=1e-6)
+    for n in names:
+        slope, weight = (rest * held[n]).mean(), report[f"weight_{n}"]
+        assert abs(slope) <= report["penalty"] * 1.01 and (weight == 0 or slope * weight < 0)
+    assert report["rmse_blend"] < 1.02 * min(report[f"rmse_{n}"] for n in names)
+
+
 @pytest.mark.parametrize("estimator", ["regressor", "classifier"])
 def test_first_trees_are_those_of_a_shorter_run(spark, estimator):
     from pyspark.ml.classification import GBTClassifier
