@@ -64,7 +64,8 @@ def _count_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def vocabulary(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """(lang, term, uses, sources): the terms in at least ``min_docs`` documents of a language, with their uses by source."""
     counts = docs.mapInPandas(_count_terms, "lang string, source string, term string, uses long, docs long")
-    by_source = counts.groupBy("lang", "term", "source").agg(F.sum("uses").alias("uses"), F.sum("docs").alias("docs"))
+    # Tasks have added up their own counts already, so one exchange by term serves both sums.
+    by_source = counts.repartition("lang", "term").groupBy("lang", "term", "source").agg(F.sum("uses").alias("uses"), F.sum("docs").alias("docs"))
     return (by_source.groupBy("lang", "term")
             .agg(F.sum("uses").alias("uses"), F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "uses")).alias("sources"))
             .where(F.col("docs") >= min_docs).drop("docs"))
