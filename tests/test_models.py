@@ -88,3 +88,20 @@ def test_out_of_fold_row_ignores_own_label(spark):
     vb = b.where("item_id = 'id7'").first()["oof"]
     assert abs(va - vb) < 1e-9
     assert pd.Series(a.toPandas()["item_id"]).is_unique
+
+
+def test_features_of_one_row_become_its_weight(spark):
+    """Ridge on shared features with row weights scores other rows as ridge on all features does."""
+    rng, alpha = np.random.default_rng(4), 2.0
+    x = np.hstack([rng.random((40, 3)), np.diag(rng.random(40) * 3)[:, :25]])  # the last 25 features have one row each
+    y = rng.random(40) + x[:, 0]
+    entries = spark.createDataFrame([(f"r{i}", int(j), float(x[i, j])) for i, j in zip(*np.nonzero(x))], "item_id string, index int, value double")
+    kept, size, weights = ml.without_own_features(entries, alpha)
+    assert size == 3 and kept.count() == 120 and weights.count() == 25
+    vectors = sparse_vectors(kept, entries.select("item_id"), "item_id", "index", "value", size, spark)
+    labels = spark.createDataFrame([(f"r{i}", float(v)) for i, v in enumerate(y)], "item_id string, y double")
+    rows = vectors.join(labels, "item_id").join(weights, "item_id", "left").fillna(1.0, ["weight"])
+    model = ml.fit_ridge(rows, "y", alpha, weight="weight")
+    whole = np.hstack([np.ones((40, 1)), x])
+    want = np.linalg.solve(whole.T @ whole + np.diag([0.0] + [alpha] * x.shape[1]), whole.T @ y)
+    assert np.allclose([model.intercept, *model.coefficients], want[:4], atol=1e-6)
