@@ -105,3 +105,13 @@ def test_features_of_one_row_become_its_weight(spark):
     whole = np.hstack([np.ones((40, 1)), x])
     want = np.linalg.solve(whole.T @ whole + np.diag([0.0] + [alpha] * x.shape[1]), whole.T @ y)
     assert np.allclose([model.intercept, *model.coefficients], want[:4], atol=1e-6)
+
+
+def test_huber_takes_a_squared_fit_as_its_first_step(spark, monkeypatch):
+    rows = spark.range(60).selectExpr("cast(id % 7 as double) as a", "id % 7 / 10 + id % 3 / 9 as y")
+    rows = ml.assemble(rows, ["a"])
+    squared, alone = ml.fit_ridge(rows, "y", 1.0), ml.fit_huber(rows, "y", 1.0)
+    fits, ridge = [], ml.ridge
+    monkeypatch.setattr(ml, "ridge", lambda *a, **k: fits.append(a) or ridge(*a, **k))
+    model = ml.fit_huber(rows, "y", 1.0, squared=squared)
+    assert not fits and np.allclose(model.coefficients, alone.coefficients, atol=1e-9) and model is not squared
