@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from adcast.operators.profile import quantile_curve
@@ -80,3 +82,21 @@ def test_words_used_alike_get_similar_vectors(spark):
         return v[a] @ v[b] / np.linalg.norm(v[a]) / np.linalg.norm(v[b])
     assert "редкое" not in v and len(v) == 12
     assert cosine("кот", "пёс") > 0.9 > cosine("кот", "рама") + 0.3
+
+
+def test_word_pairs_are_added_up_before_they_are_exchanged(spark):
+    # Made-up texts, among them an empty and a missing one.
+    rng = random.Random(2)
+    texts = [[rng.choice("абвгд") for _ in range(rng.randrange(9))] for _ in range(200)] + [[], None]
+    expected = Counter()
+    for words in texts:
+        for i, word in enumerate(words or []):
+            for other in words[i + 1:i + 4]:
+                expected[word, other] += 1
+                expected[other, word] += 1
+    frame = spark.createDataFrame([(words,) for words in texts], "tokens array<string>").repartition(3)
+    assert {(r.word, r.other): r.n for r in text_models.word_pairs(frame, "tokens", 3).collect()} == expected
+
+    counted = text_models._count_near(pa.chunked_array([pa.array(texts[:90]), pa.array(texts[90:])]), 3).to_pylist()
+    assert len(counted) == 15  # of five words, each two once
+    assert all(r["word"] <= r["other"] and (1 + (r["word"] == r["other"])) * r["n"] == expected[r["word"], r["other"]] for r in counted)
