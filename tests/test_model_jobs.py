@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import threading
 from datetime import date, timedelta
 
 import pytest
@@ -108,6 +109,22 @@ def test_blend_weights_are_the_best_for_their_penalty(spark, ads):
     assert report["rmse_blend"] < 1.02 * min(report[f"rmse_{n}"] for n in names)
 
 
+def test_models_of_a_blend_are_fitted_side_by_side(spark, ads, monkeypatch):
+    from adcast.plans import combined_models
+    together = threading.Barrier(3, timeout=60)
+
+    class Met(Exception):
+        pass
+
+    def meet(*args, **kwargs):
+        together.wait()
+        raise Met
+    for place, name in ((combined_models.ml, "fit_gbt"), (combined_models, "fit_logistic"), (combined_models, "text_entries")):
+        monkeypatch.setattr(place, name, meet)
+    with pytest.raises(Met):
+        combined_models.learned_blend(spark, ads)
+
+
 @pytest.mark.parametrize("estimator", ["regressor", "classifier"])
 def test_first_trees_are_those_of_a_shorter_run(spark, estimator):
     from pyspark.ml.classification import GBTClassifier
